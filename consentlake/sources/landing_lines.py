@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from consentlake import schemas
 from consentlake.functions.columns import ascii_lower, is_blank
 from consentlake.functions.json_values import json_kind, parse_objects, single_object
+from consentlake.sources.tables import drop_relation
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -306,8 +307,8 @@ def register_landing_tables(spark: SparkSession, lines_path: str) -> DataFrame:
     """
     described = []
     for source, (table, _schema) in schemas.LANDING_SOURCES.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-        spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS {landing_view_sql(lines_path, source)}")
+        drop_relation(spark, table)
+        spark.sql(f"CREATE VIEW `{table}` AS {landing_view_sql(lines_path, source)}")
         described.append(
             spark.sql(f"DESCRIBE TABLE `{table}`")
             .select(F.lit(table).alias("table_name"), "col_name", "data_type")

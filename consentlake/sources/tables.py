@@ -88,6 +88,21 @@ def _literal(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def drop_relation(spark: SparkSession, name: str, database: str | None = None) -> None:
+    """Remove a catalog name, whether it is a table or a view; files of external tables stay."""
+    qualified = f"{_quote(database)}.{_quote(name)}" if database else _quote(name)
+    plain = f"{database}.{name}" if database else name
+    if not spark.catalog.tableExists(plain):
+        return
+    kind = (spark.catalog.getTable(plain).tableType or "").upper()
+    if kind == "TEMPORARY":
+        spark.catalog.dropTempView(name)
+    elif kind == "VIEW":
+        spark.sql(f"DROP VIEW IF EXISTS {qualified}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+
+
 def register_external_table(
     spark: SparkSession,
     name: str,
@@ -104,7 +119,7 @@ def register_external_table(
     files.  Returns the qualified table name.
     """
     qualified = f"{_quote(database)}.{_quote(name)}" if database else _quote(name)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    drop_relation(spark, name, database)
     cols = ""
     if schema is not None:
         cols = "(" + ", ".join(
