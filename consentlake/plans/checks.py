@@ -142,11 +142,12 @@ def dedup_ties(customer_landing: DataFrame) -> DataFrame:
     first = consenting.groupBy("email").agg(
         F.min(F.struct(F.col("registrationDate").isNotNull().alias("k"), F.col("registrationDate").alias("d"))).alias("__m")
     )
+    first = first.withColumnRenamed("email", "__email")
     at_first = consenting.join(
         first,
-        consenting["email"].eqNullSafe(first["email"])
-        & consenting["registrationDate"].eqNullSafe(first["__m"]["d"]),
-    ).select(consenting["*"]).distinct()
+        F.col("email").eqNullSafe(F.col("__email"))
+        & F.col("registrationDate").eqNullSafe(F.col("__m")["d"]),
+    ).drop("__email", "__m").distinct()
     return at_first.groupBy("email").agg(
         F.first("registrationDate").alias("registration_date"), F.count("*").alias("tied_records")
     ).where(F.col("tied_records") >= 2)
@@ -277,18 +278,18 @@ def trusted_invariants(z: Zones) -> DataFrame:
     def rule(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("violations")).select(F.lit(name).alias("rule"), "violations")
 
-    email_counts = ct.groupBy("email").agg(F.count("*").alias("n")).where("n > 1")
+    email_counts = ct.groupBy(F.col("email").alias("__dup")).agg(F.count("*").alias("n")).where("n > 1")
     trusted_emails = ct.where(F.col("email").isNotNull()).select(F.col("email").alias("__e")).distinct()
     curated_emails = cc.where(F.col("email").isNotNull()).select(F.col("email").alias("__e")).distinct()
     curated_serials = cc.where(F.col("serialNumber").isNotNull()).select(F.col("serialNumber").alias("__s")).distinct()
     same_row = None
     for c in schemas.CUSTOMER_LANDING.fieldNames():
-        cond = cc[c].eqNullSafe(ct[c])
+        cond = F.col(f"c.`{c}`").eqNullSafe(F.col(f"t.`{c}`"))
         same_row = cond if same_row is None else same_row & cond
     parts = [
-        rule("trusted_email_unique", ct.join(email_counts, ct["email"].eqNullSafe(email_counts["email"]), "left_semi")),
+        rule("trusted_email_unique", ct.join(email_counts, ct["email"].eqNullSafe(F.col("__dup")), "left_semi")),
         rule("trusted_consent", ct.where(F.col(CONSENT).isNull())),
-        rule("curated_subset", cc.join(ct, same_row, "left_anti")),
+        rule("curated_subset", cc.alias("c").join(ct.alias("t"), same_row, "left_anti")),
         rule("accelerometer_users_trusted", at.join(trusted_emails, at["user"] == F.col("__e"), "left_anti")),
         rule("step_serials_curated", st.join(curated_serials, st["serialNumber"] == F.col("__s"), "left_anti")),
         rule("training_users_curated", ml.join(curated_emails, ml["accelerometer_user"] == F.col("__e"), "left_anti")),

@@ -70,6 +70,7 @@ CUSTOMERS_CURATED_COLUMNS = [
     "shareWithFriendsAsOfDate",
 ]
 STEP_TRAINER_TRUSTED_COLUMNS = ["sensorReadingTime", "serialNumber", "distanceFromObject"]
+STEP_TRAINER_SCHEMA = STEP_TRAINER_LANDING
 MACHINE_LEARNING_CURATED = T.StructType(
     [
         T.StructField("sensorReadingTime", T.LongType()),
