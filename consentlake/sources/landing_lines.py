@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from consentlake import schemas
 from consentlake.functions.columns import ascii_lower, is_blank
-from consentlake.functions.json_values import json_kind, parse_objects, single_object
+from consentlake.functions.json_values import parse_objects, single_object
 from consentlake.sources.tables import drop_relation
 
 LINE_KEY = ["file_name", "line_no"]
@@ -26,6 +26,19 @@ def _source_schema(source: str) -> T.StructType:
     return schemas.LANDING_SOURCES[source][1]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over all cores when they come in fewer partitions than that.
+
+    JSON validation costs far more per line than reading it, so a feed
+    stored as a few large files is round-robin redistributed first; a feed
+    already split into many partitions is left as it is.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def records(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Non-blank lines, optionally of one source."""
     kept = lines.where(~is_blank("line"))
@@ -108,36 +121,61 @@ def read_json_any_case(lines: DataFrame, source: str = "customer") -> DataFrame:
     )
 
 
-def _declared_kind_ok(value: Column, dtype: T.DataType) -> Column:
-    """True when a present, non-null JSON value fits the declared column type."""
-    kind = json_kind(value)
+def _kind_of_type(type_name: Column) -> Column:
+    """Kind of a JSON value from the type name ``schema_of_variant`` gives it."""
+    return (
+        F.when(type_name == "VOID", "null")
+        .when(type_name == "STRING", "string")
+        .when(type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
+        .when(type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT"), "number")
+        .when(type_name == "BOOLEAN", "boolean")
+        .otherwise("nested")
+    )
+
+
+def _entry_kinds(obj: Column) -> Column:
+    """Per key of a parsed object, in line order: (k, kind, n) with n the value as bigint if it is one."""
+    typed = F.transform(
+        F.map_entries(obj),
+        lambda e: F.struct(e["key"].alias("k"), F.schema_of_variant(e["value"]).alias("s"), e["value"].alias("v")),
+    )
+    kinds = F.transform(typed, lambda e: F.struct(e["k"].alias("k"), _kind_of_type(e["s"]).alias("t"), e["v"].alias("v")))
+    return F.transform(
+        kinds,
+        lambda e: F.struct(
+            e["k"].alias("k"), e["t"].alias("t"),
+            F.when(e["t"] == "integer", F.try_variant_get(e["v"], "$", "bigint")).alias("n"),
+        ),
+    )
+
+
+def _fits(entry: Column, dtype: T.DataType) -> Column:
+    """True when a non-null JSON value (an entry of :func:`_entry_kinds`) fits the declared type."""
+    t = entry["t"]
     if isinstance(dtype, T.StringType):
-        return kind == "string"
+        return t == "string"
     if isinstance(dtype, T.DoubleType):
-        return kind.isin("integer", "number")
+        return t.isin("integer", "number")
     if isinstance(dtype, T.LongType):
-        return kind == "integer"
+        return t == "integer"
     if isinstance(dtype, T.IntegerType):
-        as_long = F.try_variant_get(value, "$", "bigint")
-        return (kind == "integer") & as_long.between(-(2**31), 2**31 - 1)
+        return (t == "integer") & entry["n"].between(-(2**31), 2**31 - 1)
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def _reason(obj: Column, schema: T.StructType) -> Column:
-    keys = F.map_keys(obj)
+def _key_is(name: str):
+    return lambda e: e["k"] == F.lit(name)
+
+
+def _reason(kinds: Column, schema: T.StructType) -> Column:
     missing = F.lit(False)
     bad = F.lit(False)
     for f in schema.fields:
-        present = F.array_contains(keys, F.lit(f.name))
-        value = F.try_element_at(obj, F.lit(f.name))
-        missing = missing | ~present
-        not_null = present & (json_kind(value) != "null")
-        bad = bad | (not_null & ~_declared_kind_ok(value, f.dataType))
-    return (
-        F.when(obj.isNull(), "malformed")
-        .when(missing, "missing_key")
-        .when(bad, "bad_type")
-    )
+        found = F.filter(kinds, _key_is(f.name))
+        first = F.try_element_at(found, F.lit(1))
+        missing = missing | (F.size(found) == 0)
+        bad = bad | ((F.size(found) > 0) & (first["t"] != "null") & ~_fits(first, f.dataType))
+    return F.when(kinds.isNull(), "malformed").when(missing, "missing_key").when(bad, "bad_type")
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -146,25 +184,33 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     Reasons, in order: ``malformed`` (not exactly one complete JSON object),
     ``missing_key`` (a declared key absent under its exact name) and
     ``bad_type`` (a declared key holding a non-null value of the wrong kind).
+    Each key's kind is worked out once per line, and each source is checked
+    by its own small expression.
     """
-    rec = records(lines).select("source", "file_name", "line_no", "line")
-    rec = rec.withColumn("obj", single_object(parse_objects("line"), F.col("line")))
-    reason = F.lit(None).cast("string")
+    lines = spread(lines)
+    parts = []
     for source, (_, schema) in schemas.LANDING_SOURCES.items():
-        reason = F.when(F.col("source") == source, _reason(F.col("obj"), schema)).otherwise(reason)
-    return (
-        rec.select("source", "file_name", "line_no", reason.alias("reason"), "line")
-        .where(F.col("reason").isNotNull())
-    )
+        rec = records(lines, source).select("source", "file_name", "line_no", "line")
+        kinds = rec.select(
+            "source", "file_name", "line_no", "line",
+            _entry_kinds(single_object(parse_objects("line"), F.col("line"))).alias("kinds"),
+        )
+        # Exploding the (possibly empty) reason keeps only bad lines without a
+        # Filter node, which the optimizer would otherwise push below the
+        # projection by copying the whole validation expression into it.
+        reason = F.explode(F.array_compact(F.array(_reason(F.col("kinds"), schema))))
+        parts.append(kinds.select("source", "file_name", "line_no", reason.alias("reason"), "line"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _objects(lines: DataFrame) -> DataFrame:
     """Lines that are exactly one JSON object, with their (key -> VARIANT) map."""
-    rec = records(lines).select("source", "file_name", "line_no", "line")
-    return rec.select(
-        "source", "file_name", "line_no",
-        single_object(parse_objects("line"), F.col("line")).alias("obj"),
-    ).where(F.col("obj").isNotNull())
+    rec = records(spread(lines)).select("source", "file_name", "line_no", "line")
+    objs = single_object(parse_objects("line"), F.col("line"))
+    return rec.select("source", "file_name", "line_no", F.explode(F.array_compact(F.array(objs))).alias("obj"))
 
 
 def infer_landing_schema(lines: DataFrame) -> DataFrame:
@@ -177,14 +223,14 @@ def infer_landing_schema(lines: DataFrame) -> DataFrame:
     entries = _objects(lines).select(
         "source",
         F.map_keys("obj").alias("keys"),
-        F.posexplode(F.map_entries("obj")).alias("pos", "e"),
+        F.posexplode(_entry_kinds(F.col("obj"))).alias("pos", "e"),
     )
     entries = entries.select(
         "source",
-        F.col("e")["key"].alias("column_name"),
-        json_kind(F.col("e")["value"]).alias("kind"),
+        F.col("e")["k"].alias("column_name"),
+        F.col("e")["t"].alias("kind"),
         # A key written twice in one line counts its line once.
-        (F.array_position("keys", F.col("e")["key"]) == F.col("pos") + 1).alias("first"),
+        (F.array_position("keys", F.col("e")["k"]) == F.col("pos") + 1).alias("first"),
     )
     agg = entries.groupBy("source", "column_name").agg(
         F.count_if("first").alias("line_count"),
