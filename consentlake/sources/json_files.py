@@ -53,7 +53,7 @@ def read_landing_files(spark: SparkSession, path: str, source: str) -> DataFrame
     lines = raw.select(
         "file_name",
         "arrived_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),
     )
     return lines.select(
         F.lit(source).alias("source"),
@@ -62,3 +62,29 @@ def read_landing_files(spark: SparkSession, path: str, source: str) -> DataFrame
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def infer_json_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Keys and types found in a JSON folder: (column_name, data_type, line_count).
+
+    Keys are compared exactly, so two keys differing only in letter case stay
+    apart (Spark's own inference would refuse them as duplicate columns).
+    Types follow :func:`consentlake.sources.landing_lines.infer_landing_schema`.
+    """
+    from consentlake.sources.landing_lines import infer_landing_schema
+
+    inferred = infer_landing_schema(read_landing_files(spark, path, "folder"))
+    return inferred.select("column_name", "data_type", "line_count")
+
+
+def landing_folder_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Files, records (non-blank lines), bytes and mean record size of a landing folder."""
+    text = spark.read.text(path)
+    records = text.where(~F.col("value").rlike(r"^\s*$")).agg(F.count("*"))
+    files = spark.read.format("binaryFile").load(path).select("length")
+    return files.agg(F.count("*").alias("files"), F.sum("length").cast("bigint").alias("bytes")).select(
+        "files",
+        records.scalar().alias("records"),
+        "bytes",
+        F.try_divide(F.col("bytes").cast("double"), records.scalar()).alias("mean_record_size"),
+    )

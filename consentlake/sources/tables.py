@@ -133,6 +133,9 @@ def register_external_table(
             f"{_literal(k)} = {_literal(v)}" for k, v in properties.items()
         ) + ")"
     spark.sql(sql)
+    plain = f"{database}.{name}" if database else name
+    if any(c.isPartition for c in spark.catalog.listColumns(plain)):
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     spark.catalog.refreshTable(qualified)
     return qualified
 

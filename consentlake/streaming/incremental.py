@@ -200,3 +200,20 @@ def customer_trusted_upsert_job(spark: SparkSession, tables_dir: str) -> DataFra
     existing = current_customer_trusted(spark, read_landing_table(spark, tables_dir, "customer_landing"), root)
     new = L.parse_customer_json(read_landing_table(spark, tables_dir, "landing_lines"))
     return upsert_customer_trusted(spark, existing, new, root)
+
+
+def incremental_ingest(
+    spark: SparkSession,
+    lines_path: str,
+    transform,
+    target: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Process each newly landed lines file once: ``transform`` maps the line stream to rows appended to ``target``.
+
+    Progress lives in ``checkpoint``; a restart resumes after the last
+    committed micro-batch and Spark's file sink never writes a batch twice.
+    """
+    rows = transform(line_stream(spark, lines_path))
+    run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
+    return spark.read.parquet(target)
