@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consentlake.operators.skew import split_join
+
 
 def consent_filter(df: DataFrame, column: str = "shareWithResearchAsOfDate") -> DataFrame:
     """Rows whose consent date is set; any value, 0 included, counts as consent."""
@@ -63,20 +65,23 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (select_fields(df, columns) if columns else df).distinct()
 
 
-def gate_by_key(rows: DataFrame, keys: DataFrame, row_key: str, key_col: str) -> DataFrame:
+def gate_by_key(
+    rows: DataFrame, keys: DataFrame, row_key: str, key_col: str, hot: DataFrame | None = None
+) -> DataFrame:
     """Rows whose ``row_key`` equals a ``key_col`` value of ``keys`` exactly, each kept as often as it occurs.
 
     The key side is reduced to distinct values first (partial aggregation
     before its shuffle), so the result is a semi join whatever the key side's
-    multiplicity, and NULL keys match nothing.
+    multiplicity, and NULL keys match nothing.  Rows of ``hot`` keys are
+    gated by broadcast instead of being shuffled.
     """
     allowed = keys.select(F.col(f"`{key_col}`").alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    return rows.join(allowed, F.col(f"`{row_key}`") == F.col("__key"), "left_semi")
+    return split_join(rows, allowed, row_key, "__key", "left_semi", hot)
 
 
-def gate_by_user(readings: DataFrame, customers: DataFrame) -> DataFrame:
+def gate_by_user(readings: DataFrame, customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Accelerometer readings whose user is a customer's email, exactly."""
-    return gate_by_key(readings, customers, "user", "email")
+    return gate_by_key(readings, customers, "user", "email", hot)
 
 
 def customers_with_readings(customers: DataFrame, readings: DataFrame) -> DataFrame:
@@ -88,20 +93,28 @@ def customers_with_readings(customers: DataFrame, readings: DataFrame) -> DataFr
     return gate_by_key(customers, readings, "email", "user")
 
 
-def gate_by_serial(readings: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+def gate_by_serial(
+    readings: DataFrame, customers: DataFrame, how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
     """Device readings of customers' serials.
 
     ``how="inner"`` repeats a reading once per customer holding the serial;
-    ``how="left_semi"`` keeps each reading once.
+    ``how="left_semi"`` keeps each reading once.  The repeat is made after
+    joining to one (serial, owner count) row per serial, inside the task that
+    holds the reading, so the join side stays unique per key.
     """
-    owners = customers.select(F.col("serialNumber").alias("__serial")).where(F.col("__serial").isNotNull())
     if how == "left_semi":
-        return gate_by_key(readings, customers, "serialNumber", "serialNumber")
+        return gate_by_key(readings, customers, "serialNumber", "serialNumber", hot)
     if how != "inner":
         raise ValueError("how must be 'inner' or 'left_semi'")
+    owners = (
+        customers.where(F.col("serialNumber").isNotNull())
+        .groupBy(F.col("serialNumber").alias("__serial"))
+        .agg(F.count("*").alias("__owners"))
+    )
     cols = readings.columns
-    joined = readings.join(owners, F.col("serialNumber") == F.col("__serial"), "inner")
-    return joined.select(*cols)
+    joined = split_join(readings, owners, "serialNumber", "__serial", "inner", hot)
+    return joined.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__owners").cast("int"))).alias("__copy")).select(*cols)
 
 
 def attach_owner(readings: DataFrame, customers: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake import schemas
+from consentlake.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_MIN_SHARE, heavy_keys, split_join
 from consentlake.operators.relational import (
     attach_owner,
     consent_filter,
@@ -52,9 +53,12 @@ def customer_trusted(customer_landing: DataFrame) -> DataFrame:
     return select_fields(keep_earliest(consenting, ["email"], CUSTOMER_DEDUP_ORDER), CUSTOMER_COLUMNS)
 
 
-def accelerometer_trusted(accelerometer_landing: DataFrame, trusted_customers: DataFrame) -> DataFrame:
+def accelerometer_trusted(
+    accelerometer_landing: DataFrame, trusted_customers: DataFrame, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Readings whose user is a trusted email exactly; repeats stay, readings before consent stay."""
-    return select_fields(gate_by_user(accelerometer_landing, trusted_customers), schemas.ACCELEROMETER_TRUSTED_COLUMNS)
+    gated = gate_by_user(accelerometer_landing, trusted_customers, hot_users)
+    return select_fields(gated, schemas.ACCELEROMETER_TRUSTED_COLUMNS)
 
 
 def customers_curated(trusted_customers: DataFrame, readings: DataFrame) -> DataFrame:
@@ -62,13 +66,16 @@ def customers_curated(trusted_customers: DataFrame, readings: DataFrame) -> Data
     return select_fields(customers_with_readings(trusted_customers, readings), schemas.CUSTOMERS_CURATED_COLUMNS)
 
 
-def step_trainer_trusted(step_trainer_landing: DataFrame, curated: DataFrame, how: str = "inner") -> DataFrame:
+def step_trainer_trusted(
+    step_trainer_landing: DataFrame, curated: DataFrame, how: str = "inner", hot_serials: DataFrame | None = None
+) -> DataFrame:
     """Device readings of curated serials.
 
     ``how="inner"`` keeps the pipeline's fan-out (one copy per curated owner of
     the serial); ``how="left_semi"`` keeps each landing row once.
     """
-    return select_fields(gate_by_serial(step_trainer_landing, curated, how), schemas.STEP_TRAINER_TRUSTED_COLUMNS)
+    gated = gate_by_serial(step_trainer_landing, curated, how, hot_serials)
+    return select_fields(gated, schemas.STEP_TRAINER_TRUSTED_COLUMNS)
 
 
 def device_owner_bridge(trusted_steps: DataFrame, curated: DataFrame) -> DataFrame:
@@ -76,16 +83,19 @@ def device_owner_bridge(trusted_steps: DataFrame, curated: DataFrame) -> DataFra
     return attach_owner(trusted_steps, curated)
 
 
-def owned_phone_readings(trusted_readings: DataFrame, curated: DataFrame) -> DataFrame:
+def owned_phone_readings(
+    trusted_readings: DataFrame, curated: DataFrame, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Phone readings of curated customers, each tagged with its owner's device serial.
 
     Emails are unique among curated customers, so every reading gets exactly
-    one serial and this join never multiplies rows.
+    one serial and this join never multiplies rows; readings of hot users
+    are tagged by broadcast.
     """
     owners = curated.select(F.col("email").alias("__owner"), F.col("serialNumber").alias("__serial")).where(
         F.col("__owner").isNotNull() & F.col("__serial").isNotNull()
     )
-    joined = trusted_readings.join(owners, F.col("user") == F.col("__owner"), "inner")
+    joined = split_join(trusted_readings, owners, "user", "__owner", "inner", hot_users)
     return joined.select(
         F.col("__serial").alias("owner_serial"),
         F.col("timestamp").alias("accelerometer_timeStamp"),
@@ -109,7 +119,9 @@ def _align_on_serial_and_time(steps: DataFrame, phones: DataFrame) -> DataFrame:
     )
 
 
-def machine_learning_curated(trusted_steps: DataFrame, trusted_readings: DataFrame, curated: DataFrame) -> DataFrame:
+def machine_learning_curated(
+    trusted_steps: DataFrame, trusted_readings: DataFrame, curated: DataFrame, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Training table: trusted device readings aligned with owners' phone readings at equal time.
 
     Equal to joining the device-to-owner bridge with the phone readings on
@@ -118,27 +130,44 @@ def machine_learning_curated(trusted_steps: DataFrame, trusted_readings: DataFra
     tags each phone reading with its owner's serial first and joins on
     (serial, time), so the k-squared bridge is never materialised.
     """
-    return _align_on_serial_and_time(trusted_steps, owned_phone_readings(trusted_readings, curated))
+    return _align_on_serial_and_time(trusted_steps, owned_phone_readings(trusted_readings, curated, hot_users))
 
 
-def machine_learning_curated_once(step_trainer_landing: DataFrame, trusted_readings: DataFrame, curated: DataFrame) -> DataFrame:
+def machine_learning_curated_once(
+    step_trainer_landing: DataFrame, trusted_readings: DataFrame, curated: DataFrame, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Training table with one row per (device reading, curated owner, phone reading) at equal time."""
-    return _align_on_serial_and_time(step_trainer_landing, owned_phone_readings(trusted_readings, curated))
+    return _align_on_serial_and_time(step_trainer_landing, owned_phone_readings(trusted_readings, curated, hot_users))
 
 
 class Zones:
-    """The five zone tables defined lazily over three landing tables."""
+    """The five zone tables defined lazily over three landing tables.
 
-    def __init__(self, customer_landing: DataFrame, accelerometer_landing: DataFrame, step_trainer_landing: DataFrame):
+    Hot users and hot serials (see :mod:`consentlake.operators.skew`) are
+    found once from the landing tables and shared by every join on those keys.
+    """
+
+    def __init__(
+        self,
+        customer_landing: DataFrame,
+        accelerometer_landing: DataFrame,
+        step_trainer_landing: DataFrame,
+        min_share: float = DEFAULT_MIN_SHARE,
+        min_rows: int = DEFAULT_MIN_ROWS,
+    ):
         self.customer_landing = customer_landing
         self.accelerometer_landing = accelerometer_landing
         self.step_trainer_landing = step_trainer_landing
+        self.hot_users = heavy_keys(accelerometer_landing, "user", min_share, min_rows)
+        self.hot_serials = heavy_keys(step_trainer_landing, "serialNumber", min_share, min_rows)
         self.customer_trusted = customer_trusted(customer_landing)
-        self.accelerometer_trusted = accelerometer_trusted(accelerometer_landing, self.customer_trusted)
+        self.accelerometer_trusted = accelerometer_trusted(accelerometer_landing, self.customer_trusted, self.hot_users)
         # Gating by landing readings equals gating by trusted ones: only trusted emails survive either way.
         self.customers_curated = customers_curated(self.customer_trusted, accelerometer_landing)
-        self.step_trainer_trusted = step_trainer_trusted(step_trainer_landing, self.customers_curated)
-        self.step_trainer_trusted_once = step_trainer_trusted(step_trainer_landing, self.customers_curated, "left_semi")
+        self.step_trainer_trusted = step_trainer_trusted(
+            step_trainer_landing, self.customers_curated, "inner", self.hot_serials)
+        self.step_trainer_trusted_once = step_trainer_trusted(
+            step_trainer_landing, self.customers_curated, "left_semi", self.hot_serials)
 
     @property
     def device_owner_bridge(self) -> DataFrame:
@@ -146,11 +175,13 @@ class Zones:
 
     @property
     def machine_learning_curated(self) -> DataFrame:
-        return machine_learning_curated(self.step_trainer_trusted, self.accelerometer_trusted, self.customers_curated)
+        return machine_learning_curated(
+            self.step_trainer_trusted, self.accelerometer_trusted, self.customers_curated, self.hot_users)
 
     @property
     def machine_learning_curated_once(self) -> DataFrame:
-        return machine_learning_curated_once(self.step_trainer_landing, self.accelerometer_trusted, self.customers_curated)
+        return machine_learning_curated_once(
+            self.step_trainer_landing, self.accelerometer_trusted, self.customers_curated, self.hot_users)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -193,19 +224,22 @@ def build_lakehouse_tables(
     is schema-checked before use.
     """
     root = output_root.rstrip("/")
+    hot_users = heavy_keys(accelerometer_landing, "user")
+    hot_serials = heavy_keys(step_trainer_landing, "serialNumber")
 
     def by_name(name: str) -> DataFrame:
         return spark.table(f"`{database}`.`{name}`" if database else f"`{name}`")
 
     _write_zone(spark, customer_trusted(customer_landing), "customer_trusted", root, database)
-    _write_zone(spark, accelerometer_trusted(accelerometer_landing, by_name("customer_trusted")),
+    _write_zone(spark, accelerometer_trusted(accelerometer_landing, by_name("customer_trusted"), hot_users),
                 "accelerometer_trusted", root, database)
     _write_zone(spark, customers_curated(by_name("customer_trusted"), by_name("accelerometer_trusted")),
                 "customers_curated", root, database)
-    _write_zone(spark, step_trainer_trusted(step_trainer_landing, by_name("customers_curated")),
+    _write_zone(spark, step_trainer_trusted(step_trainer_landing, by_name("customers_curated"), "inner", hot_serials),
                 "step_trainer_trusted", root, database)
     phones = read_with_schema(spark, f"{root}/accelerometer_trusted", schemas.ACCELEROMETER_TRUSTED)
-    _write_zone(spark, machine_learning_curated(by_name("step_trainer_trusted"), phones, by_name("customers_curated")),
+    _write_zone(spark, machine_learning_curated(by_name("step_trainer_trusted"), phones, by_name("customers_curated"),
+                                                heavy_keys(phones, "user")),
                 "machine_learning_curated", root, database)
     return {name: by_name(name) for name in schemas.ZONE_TABLES}
 
@@ -254,7 +288,7 @@ def machine_learning_curated_job(spark: SparkSession, tables_dir: str) -> DataFr
     root = job_folder(spark, "zones", tables_dir)
     _write_zone(spark, zones.accelerometer_trusted, "accelerometer_trusted", root, None)
     phones = read_with_schema(spark, f"{root}/accelerometer_trusted", schemas.ACCELEROMETER_TRUSTED)
-    table = machine_learning_curated(zones.step_trainer_trusted, phones, zones.customers_curated)
+    table = machine_learning_curated(zones.step_trainer_trusted, phones, zones.customers_curated, zones.hot_users)
     return _write_zone(spark, table, "machine_learning_curated", root, None)
 
 
