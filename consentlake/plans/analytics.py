@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from consentlake.functions.columns import epoch_ms_to_date, magnitude
 from consentlake.operators.components import bipartite_components
 from consentlake.operators.sessions import sessions
+from consentlake.operators.skew import split_join
 from consentlake.plans.zones import Zones, zones_from
 
 SESSION_GAP_MS = 30_000
@@ -114,13 +115,49 @@ def reading_sessions(trusted_readings: DataFrame, gap_ms: int = SESSION_GAP_MS)
     )
 
 
-def motion_outliers(trusted_readings: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Readings whose magnitude is more than ``sigmas`` sample deviations from the user's mean."""
+def device_sessions(device_readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per curated device, recording sessions split where readings pause longer than ``gap_ms``.
+
+    The device-side counterpart of :func:`reading_sessions`: how long each
+    device was in use, and how often its sessions break off.
+    """
+    s = sessions(device_readings, "serialNumber", "sensorReadingTime", gap_ms)
+    return s.select(
+        "serialNumber", "session_start", "session_end", "readings",
+        (F.col("session_end") - F.col("session_start")).alias("duration_ms"),
+    )
+
+
+def daily_consent_coverage(z: Zones) -> DataFrame:
+    """Per UTC day: phone readings landed, readings that pass the consent gate, and their share.
+
+    A falling share flags days when readings arrive from people without a
+    consenting customer record (new app users, changed spellings of emails).
+    """
+    day = epoch_ms_to_date("timestamp").alias("day")
+    landed = z.accelerometer_landing.where(F.col("timestamp").isNotNull()).groupBy(day).agg(
+        F.count("*").alias("landing_readings"))
+    trusted = z.accelerometer_trusted.where(F.col("timestamp").isNotNull()).groupBy(day).agg(
+        F.count("*").alias("trusted_readings"))
+    out = landed.join(trusted, "day", "left").select(
+        "day", "landing_readings", F.coalesce("trusted_readings", F.lit(0)).alias("trusted_readings"))
+    return out.withColumn("trusted_share", F.col("trusted_readings") / F.col("landing_readings"))
+
+
+def motion_outliers(
+    trusted_readings: DataFrame, sigmas: float = OUTLIER_SIGMAS, hot_users: DataFrame | None = None
+) -> DataFrame:
+    """Readings whose magnitude is more than ``sigmas`` sample deviations from the user's mean.
+
+    Per-user statistics are one row per user, so readings of hot users meet
+    them by broadcast (see :mod:`consentlake.operators.skew`).
+    """
     rows = trusted_readings.where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
     ).withColumn("magnitude", magnitude("x", "y", "z"))
-    stats = rows.groupBy("user").agg(F.avg("magnitude").alias("__mean"), F.stddev_samp("magnitude").alias("__sd"))
-    joined = rows.join(stats.where(F.col("__sd") > 0), "user")
+    stats = rows.groupBy(F.col("user").alias("__user")).agg(
+        F.avg("magnitude").alias("__mean"), F.stddev_samp("magnitude").alias("__sd"))
+    joined = split_join(rows, stats.where(F.col("__sd") > 0), "user", "__user", "inner", hot_users)
     z = (F.col("magnitude") - F.col("__mean")) / F.col("__sd")
     return joined.where(F.abs(F.col("magnitude") - F.col("__mean")) > F.lit(sigmas) * F.col("__sd")).select(
         "user", "timestamp", "x", "y", "z", "magnitude", z.alias("z_score")
@@ -251,9 +288,20 @@ def reading_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reading_sessions(zones_from(spark, tables_dir).accelerometer_trusted)
 
 
+def device_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recording sessions per curated device, split at 30-second pauses."""
+    return device_sessions(zones_from(spark, tables_dir).step_trainer_trusted_once)
+
+
+def daily_consent_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of phone readings that pass the consent gate."""
+    return daily_consent_coverage(zones_from(spark, tables_dir))
+
+
 def motion_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted readings far from the user's usual magnitude."""
-    return motion_outliers(zones_from(spark, tables_dir).accelerometer_trusted)
+    z = zones_from(spark, tables_dir)
+    return motion_outliers(z.accelerometer_trusted, hot_users=z.hot_users)
 
 
 def approx_daily_distinct_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,3 +133,29 @@ SELECT c.email, c.component,
          WHERE d.component = c.component) AS serials
 FROM comp c
 """
+
+DEVICE_SESSIONS_SQL = over_zones("""
+, marked AS (
+    SELECT serialNumber, sensorReadingTime AS t,
+           CASE WHEN lag(sensorReadingTime) OVER w IS NULL OR sensorReadingTime - lag(sensorReadingTime) OVER w > 30000
+                THEN 1 ELSE 0 END AS is_start
+    FROM step_trainer_trusted_once WHERE sensorReadingTime IS NOT NULL
+    WINDOW w AS (PARTITION BY serialNumber ORDER BY sensorReadingTime)
+), numbered AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY serialNumber ORDER BY t, is_start DESC ROWS UNBOUNDED PRECEDING) AS sid
+    FROM marked
+)
+SELECT serialNumber, min(t) AS session_start, max(t) AS session_end, count(*) AS readings,
+       max(t) - min(t) AS duration_ms
+FROM numbered GROUP BY serialNumber, sid
+""")
+
+DAILY_CONSENT_COVERAGE_SQL = over_zones("""
+, landed AS (SELECT CAST(epoch_ms("timestamp") AS DATE) AS day, count(*) AS n FROM accelerometer_landing
+             WHERE "timestamp" IS NOT NULL GROUP BY 1),
+trusted AS (SELECT CAST(epoch_ms("timestamp") AS DATE) AS day, count(*) AS n FROM accelerometer_trusted
+            WHERE "timestamp" IS NOT NULL GROUP BY 1)
+SELECT l.day, l.n AS landing_readings, coalesce(t.n, 0) AS trusted_readings,
+       coalesce(t.n, 0) / l.n AS trusted_share
+FROM landed l LEFT JOIN trusted t ON t.day = l.day
+""")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from consentlake import schemas
 from consentlake.functions.columns import unicode_blank
 from consentlake.operators.asof import nearest_times
+from consentlake.operators.skew import split_join
 from consentlake.plans.zones import Zones, owned_phone_readings, row_counts, zones_from
 
 CONSENT = "shareWithResearchAsOfDate"
@@ -123,9 +124,10 @@ def serial_consent_leak(z: Zones) -> DataFrame:
 def pre_consent_readings(z: Zones) -> DataFrame:
     """Per user, trusted readings taken before the research consent date."""
     consent = z.customer_trusted.where(F.col("email").isNotNull()).select(
-        F.col("email").alias("user"), F.col(CONSENT).alias("consent_date")
+        F.col("email").alias("__email"), F.col(CONSENT).alias("consent_date")
     )
-    before = z.accelerometer_trusted.join(consent, "user").where(
+    # Emails are unique among trusted customers: hot users' readings meet them by broadcast.
+    before = split_join(z.accelerometer_trusted, consent, "user", "__email", "inner", z.hot_users).where(
         F.col("timestamp").isNotNull() & (F.col("timestamp") < F.col("consent_date"))
     )
     return before.groupBy("user", "consent_date").agg(

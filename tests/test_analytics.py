@@ -13,7 +13,7 @@ EXACT = [
     "user_activity_daily", "device_daily_distance_stats", "user_motion_stats", "user_reading_span",
     "training_rows_per_user", "top_users_by_readings", "consent_flags_cube", "registrations_by_month",
     "reading_sessions", "motion_outliers", "approx_heavy_users", "tolerant_sensor_alignment",
-    "serial_owner_components",
+    "serial_owner_components", "device_sessions", "daily_consent_coverage",
 ]
 
 
