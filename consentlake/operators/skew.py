@@ -21,13 +21,21 @@ DEFAULT_MIN_ROWS = 1_000_000
 
 def heavy_keys(
     df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE, min_rows: int = DEFAULT_MIN_ROWS
-) -> DataFrame:
-    """Key values holding at least ``min_rows`` rows and ``min_share`` of all rows (at most 1/min_share values)."""
+) -> DataFrame | None:
+    """Key values holding at least ``min_rows`` rows and ``min_share`` of all rows (at most 1/min_share values).
+
+    Returns None when the table has fewer than ``min_rows`` rows, so that no
+    key can be hot and joins keep their plain plan; the row count is read
+    first, which for Parquet comes from file footers.
+    """
+    if min_rows > 0 and df.count() < min_rows:
+        return None
     keyed = df.select(F.col(f"`{key}`").alias(HOT_KEY))
-    total = keyed.agg(F.count("*"))
-    counts = keyed.where(F.col(HOT_KEY).isNotNull()).groupBy(HOT_KEY).agg(F.count("*").alias("__rows"))
+    counts = keyed.groupBy(HOT_KEY).agg(F.count("*").alias("__rows"))
+    # The total comes from the per-key counts, not from a second scan of the rows.
+    total = counts.agg(F.sum("__rows"))
     floor = F.greatest(F.lit(min_rows).cast("double"), F.lit(min_share) * total.scalar())
-    return counts.where(F.col("__rows") >= floor).select(HOT_KEY)
+    return counts.where(F.col(HOT_KEY).isNotNull() & (F.col("__rows") >= floor)).select(HOT_KEY)
 
 
 def split_join(

@@ -13,6 +13,8 @@ table, registers it by name and feeds the next job from the stored copy.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,16 +160,30 @@ class Zones:
         self.customer_landing = customer_landing
         self.accelerometer_landing = accelerometer_landing
         self.step_trainer_landing = step_trainer_landing
-        self.hot_users = heavy_keys(accelerometer_landing, "user", min_share, min_rows)
-        self.hot_serials = heavy_keys(step_trainer_landing, "serialNumber", min_share, min_rows)
+        self.min_share, self.min_rows = min_share, min_rows
         self.customer_trusted = customer_trusted(customer_landing)
-        self.accelerometer_trusted = accelerometer_trusted(accelerometer_landing, self.customer_trusted, self.hot_users)
         # Gating by landing readings equals gating by trusted ones: only trusted emails survive either way.
         self.customers_curated = customers_curated(self.customer_trusted, accelerometer_landing)
-        self.step_trainer_trusted = step_trainer_trusted(
-            step_trainer_landing, self.customers_curated, "inner", self.hot_serials)
-        self.step_trainer_trusted_once = step_trainer_trusted(
-            step_trainer_landing, self.customers_curated, "left_semi", self.hot_serials)
+
+    @cached_property
+    def hot_users(self) -> DataFrame | None:
+        return heavy_keys(self.accelerometer_landing, "user", self.min_share, self.min_rows)
+
+    @cached_property
+    def hot_serials(self) -> DataFrame | None:
+        return heavy_keys(self.step_trainer_landing, "serialNumber", self.min_share, self.min_rows)
+
+    @cached_property
+    def accelerometer_trusted(self) -> DataFrame:
+        return accelerometer_trusted(self.accelerometer_landing, self.customer_trusted, self.hot_users)
+
+    @cached_property
+    def step_trainer_trusted(self) -> DataFrame:
+        return step_trainer_trusted(self.step_trainer_landing, self.customers_curated, "inner", self.hot_serials)
+
+    @cached_property
+    def step_trainer_trusted_once(self) -> DataFrame:
+        return step_trainer_trusted(self.step_trainer_landing, self.customers_curated, "left_semi", self.hot_serials)
 
     @property
     def device_owner_bridge(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from consentlake import schemas
 from consentlake.functions.columns import ascii_lower, is_blank
 from consentlake.functions.json_values import parse_objects, single_object
-from consentlake.sources.tables import drop_relation
+from consentlake.sources.tables import drop_relation, spread
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -26,19 +26,6 @@ def _source_schema(source: str) -> T.StructType:
     return schemas.LANDING_SOURCES[source][1]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread raw lines over all cores when they come in fewer partitions than that.
-
-    JSON validation costs far more per line than reading it, so a feed
-    stored as a few large files is round-robin redistributed first; a feed
-    already split into many partitions is left as it is.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
-
-
 def records(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Non-blank lines, optionally of one source."""
     kept = lines.where(~is_blank("line"))

@@ -11,6 +11,30 @@ from pyspark.sql import types as T
 from consentlake import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they come in fewer partitions than that.
+
+    Used before work that costs far more per row than reading it (JSON
+    validation, iterative model fits): input stored as a few large files is
+    round-robin redistributed first, while input already split into many
+    partitions is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to shared storage once and read them back, cutting the lineage.
+
+    Iterative algorithms read their input many times; reading a stored copy
+    avoids recomputing its plan each time and survives lost executors.
+    """
+    spread(df).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a Parquet table stored as ``<dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

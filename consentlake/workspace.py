@@ -35,6 +35,11 @@ def input_key(*paths: str) -> str:
     return digest[:16]
 
 
+# Bumped whenever the layout of stored state changes, so a new release never
+# resumes from state an older one wrote.
+STATE_LAYOUT = "v2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Output folder of one job over given inputs; reruns land in the same place."""
-    return f"{shared_root(spark)}/consentlake/{job}/{input_key(*inputs)}"
+    return f"{shared_root(spark)}/consentlake/{STATE_LAYOUT}/{job}/{input_key(*inputs)}"
