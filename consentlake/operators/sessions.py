@@ -57,18 +57,43 @@ def sessions(df: DataFrame, key: str, time: str, gap_ms: int, bucket_ms: int = D
     )
 
 
-def merge_intervals(df: DataFrame, key: str, start: str, end: str, count: str, gap_ms: int) -> DataFrame:
+def merge_intervals(
+    df: DataFrame, key: str, start: str, end: str, count: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
     """Merge partial sessions (start, end, count) whose spans lie within ``gap_ms`` of each other.
 
     Partial sessions are internally gap-free, so merging them by span gives
-    the sessions of all their readings together.
+    the sessions of all their readings together.  As for :func:`session_starts`,
+    the ordering runs inside (key, bucket of start) partitions; a per-key
+    table of buckets carries the furthest end reached and the last session
+    start across bucket borders.
     """
-    by_key = Window.partitionBy(key).orderBy(start, end)
-    reach = F.max(end).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = df.withColumn("__new", reach.isNull() | (F.col(start) - reach > F.lit(gap_ms)))
-    flagged = flagged.withColumn(
-        "__sid", F.sum(F.col("__new").cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    rows = df.withColumn("__b", F.floor(F.col(start) / F.lit(bucket_ms)))
+    by_key = Window.partitionBy(key).orderBy("__b")
+    in_bucket = Window.partitionBy(key, "__b").orderBy(start, end)
+
+    reach_before = rows.groupBy(key, "__b").agg(F.max(end).alias("__bmax")).select(
+        key, "__b",
+        F.max("__bmax").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried_reach"),
+    )
+    marked = rows.join(reach_before, [key, "__b"], "inner")
+    reach = F.greatest(
+        F.max(end).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.col("__carried_reach")
+    )
+    marked = marked.withColumn("__new", reach.isNull() | ((F.col(start) - reach) > F.lit(gap_ms)))
+    marked = marked.withColumn(
+        "__start_in",
+        F.last(F.when(F.col("__new"), F.col(start)), ignorenulls=True).over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    carried = marked.groupBy(key, "__b").agg(F.max(F.when(F.col("__new"), F.col(start))).alias("__last"))
+    carried = carried.select(
+        key, "__b",
+        F.last("__last", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
     )
-    return flagged.groupBy(key, "__sid").agg(
+    labelled = marked.join(carried, [key, "__b"], "inner").withColumn(
+        "__sid", F.coalesce("__start_in", "__carry"))
+    return labelled.groupBy(key, "__sid").agg(
         F.min(start).alias("session_start"), F.max(end).alias("session_end"), F.sum(count).alias("readings")
     ).drop("__sid")

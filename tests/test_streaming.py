@@ -157,3 +157,18 @@ def test_customer_upsert(spark, folder, lines, zones):
     assert bag(first) == bag(want.collect())
     again = I.customer_trusted_upsert_job(spark, folder).collect()
     assert bag(again) == bag(first)
+
+
+def test_merging_partial_sessions_matches_one_pass(spark, lines, zones):
+    """Sessions found per slice of rows, then merged, equal sessions found in one pass."""
+    from consentlake.operators.sessions import merge_intervals
+    rows = L.parse_accelerometer_json(lines).where(F.col("timestamp").isNotNull()).select("user", "timestamp")
+    slices = [rows.where(F.pmod(F.xxhash64("timestamp", "user"), F.lit(3)) == i) for i in range(3)]
+    parts = None
+    for part in slices:
+        s = sessions(part, "user", "timestamp", 30_000)
+        parts = s if parts is None else parts.unionByName(s)
+    want = sessions(rows, "user", "timestamp", 30_000).select("user", "session_start", "session_end", "readings")
+    for bucket in (3_600_000, 20_000):
+        got = merge_intervals(parts, "user", "session_start", "session_end", "readings", 30_000, bucket)
+        assert bag(got.select("user", "session_start", "session_end", "readings").collect()) == bag(want.collect())
