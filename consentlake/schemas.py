@@ -101,8 +101,3 @@ ZONE_TABLES = [
     "step_trainer_trusted",
     "machine_learning_curated",
 ]
-
-
-def simple_type_name(dtype: T.DataType) -> str:
-    """SQL name of a primitive type, as the catalog prints it (bigint, int, ...)."""
-    return dtype.simpleString()

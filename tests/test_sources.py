@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.sources import json_files, landing_lines, tables

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.operators.sessions import sessions
-from consentlake.plans.zones import Zones, customer_trusted, machine_learning_curated_once, zones_from
+from consentlake.plans.zones import customer_trusted, machine_learning_curated_once, zones_from
 from consentlake.sources import landing_lines as L
 from consentlake.streaming import incremental as I
 from consentlake.streaming import reports as S
