@@ -109,3 +109,9 @@ def test_generic_incremental_ingest(spark, tmp_path):
     spark.createDataFrame(rows[:1], schemas.LANDING_LINES).write.mode("append").parquet(landing)
     assert run() == 3
     assert run() == 3
+
+
+def test_recommended_session_settings(spark):
+    from consentlake.session import RECOMMENDED_CONF
+    assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
+    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"

@@ -30,3 +30,13 @@ def test_written_tables_are_registered_and_replaced(spark):
     assert counts == again and set(counts) == set(zones.schemas.ZONE_TABLES)
     for name, n in counts.items():
         assert spark.table(name).count() == n
+
+
+def test_partitioning_of_the_input_changes_nothing(spark):
+    folder = data_dir("sf0.01")
+    plain = zones.zones_from(spark, folder)
+    spread = zones.Zones(*(t.repartition(7) for t in zones.landing_tables(spark, folder)))
+    for name in ("customer_trusted", "accelerometer_trusted", "step_trainer_trusted", "machine_learning_curated"):
+        a = sorted(map(repr, plain.table(name).collect()))
+        b = sorted(map(repr, spread.table(name).collect()))
+        assert a == b, name
