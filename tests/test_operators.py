@@ -130,3 +130,12 @@ def test_split_join_keeps_every_row(spark):
         plain = Counter(tuple(r) for r in big.join(side, F.col("k") == F.col("sk"), how).collect())
         split = Counter(tuple(r) for r in split_join(big, side, "k", "sk", how, hot).collect())
         assert plain == split
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain: person i shares serial i with person i + 1, so everyone is one component.
+    n = 200
+    edges = [(f"p{i:04d}", f"s{i:04d}") for i in range(n)] + [(f"p{i + 1:04d}", f"s{i:04d}") for i in range(n)]
+    df = spark.createDataFrame(edges, "email string, serial string")
+    got = {r["email"]: r["component"] for r in bipartite_components(df, "email", "serial").collect()}
+    assert len(got) == n + 1 and set(got.values()) == {"p0000"}
