@@ -40,7 +40,9 @@ def bipartite_components(
             .select(node, F.least("component", "__new").alias("component"), F.col("component").alias("__old"))
         )
         targets = spread.select(F.col(node).alias("__target"), F.col("component").alias("__jump"))
-        hot = heavy_keys(spread, "component", min_share, min_rows)
+        # Hot labels are read off the previous round's stored labels: cheap to count,
+        # and which keys count as hot only decides the join route, never the result.
+        hot = heavy_keys(labels, "component", min_share, min_rows)
         jumped = split_join(spread, targets, "component", "__target", "inner", hot).select(
             node, F.least("component", "__jump").alias("component"), "__old"
         )
