@@ -35,7 +35,7 @@ from consentlake.sources.tables import (
     register_external_table,
     write_parquet,
 )
-from consentlake.workspace import job_folder
+from consentlake.workspace import job_folder as job_folder_of, new_run_id, run_folder
 
 CUSTOMER_COLUMNS = schemas.CUSTOMER_LANDING.fieldNames()
 # Dedup order: earliest registration, then earliest update, then every other
@@ -234,12 +234,13 @@ def build_lakehouse_tables(
 ) -> dict[str, DataFrame]:
     """Build the five zone tables in dependency order.
 
-    Each table is written as Parquet under ``output_root/<name>`` (replacing an
-    earlier run), registered by name, and read back by name for the jobs after
-    it, so no job recomputes another's plan.  The training table's phone input
-    is schema-checked before use.
+    Each table is written as Parquet under ``output_root/<run>/<name>`` -- a
+    folder of its own per run, so a rerun never deletes an earlier run's files
+    -- registered by name (replacing what the name showed before), and read
+    back by name for the jobs after it, so no job recomputes another's plan.
+    The training table's phone input is schema-checked before use.
     """
-    root = output_root.rstrip("/")
+    root = f"{output_root.rstrip('/')}/{new_run_id()}"
     hot_users = heavy_keys(accelerometer_landing, "user")
     hot_serials = heavy_keys(step_trainer_landing, "serialNumber")
 
@@ -275,7 +276,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _zone_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     zones = zones_from(spark, tables_dir)
-    return _write_zone(spark, zones.table(name), name, job_folder(spark, "zones", tables_dir), None)
+    return _write_zone(spark, zones.table(name), name, run_folder(spark, "zones", tables_dir), None)
 
 
 def customer_trusted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +302,7 @@ def step_trainer_trusted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def machine_learning_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and register the training table, schema-checking its phone input first."""
     zones = zones_from(spark, tables_dir)
-    root = job_folder(spark, "zones", tables_dir)
+    root = run_folder(spark, "zones", tables_dir)
     _write_zone(spark, zones.accelerometer_trusted, "accelerometer_trusted", root, None)
     phones = read_with_schema(spark, f"{root}/accelerometer_trusted", schemas.ACCELEROMETER_TRUSTED)
     table = machine_learning_curated(zones.step_trainer_trusted, phones, zones.customers_curated, zones.hot_users)
@@ -326,6 +327,6 @@ def machine_learning_curated_once_job(spark: SparkSession, tables_dir: str) -> D
 def build_lakehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build all five zone tables from the folder's landing tables; (table_name, row_count)."""
     tables = build_lakehouse_tables(
-        spark, *landing_tables(spark, tables_dir), output_root=job_folder(spark, "lakehouse", tables_dir)
+        spark, *landing_tables(spark, tables_dir), output_root=job_folder_of(spark, "lakehouse", tables_dir)
     )
     return row_counts(tables)

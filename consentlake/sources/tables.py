@@ -26,12 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write rows to shared storage once and read them back, cutting the lineage.
+    """Write rows to a new folder on shared storage and read them back, cutting the lineage.
 
     Iterative algorithms read their input many times; reading a stored copy
     avoids recomputing its plan each time and survives lost executors.
     """
-    spread(df).write.mode("overwrite").parquet(path)
+    spread(df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -94,9 +94,9 @@ def write_parquet(
     df: DataFrame,
     path: str,
     partition_keys: Iterable[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a zone table as Parquet; by default a rerun replaces the earlier output."""
+    """Write a table as Parquet; by default refuses a path that already holds data."""
     writer = df.write.mode(mode)
     keys = list(partition_keys)
     if keys:
@@ -119,6 +119,9 @@ def drop_relation(spark: SparkSession, name: str, database: str | None = None) -
     if not spark.catalog.tableExists(plain):
         return
     kind = (spark.catalog.getTable(plain).tableType or "").upper()
+    if kind == "MANAGED":
+        # Dropping a managed table deletes its files; that is never this library's call.
+        raise ValueError(f"{plain} is a managed table; refusing to replace it")
     if kind == "TEMPORARY":
         spark.catalog.dropTempView(name)
     elif kind == "VIEW":

@@ -38,10 +38,11 @@ from consentlake.streaming.source import (
     run_available,
     write_batch_partition,
 )
-from consentlake.workspace import job_folder
+from consentlake.workspace import job_folder, new_run_id
 
 
 def _fixed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    # Each run stores its own copy under a fresh folder (see new_run_id).
     """Store a static side once per run so every micro-batch and restart sees the same rows."""
     write_parquet(df, path)
     return spark.read.parquet(path)
@@ -51,7 +52,7 @@ def incremental_accelerometer_trusted(
     spark: SparkSession, lines_path: str, trusted_customers: DataFrame, root: str
 ) -> DataFrame:
     """Append phone readings of newly landed files whose user is a trusted email."""
-    customers = _fixed(spark, trusted_customers.select("email"), f"{root}/fixed_customer_emails")
+    customers = _fixed(spark, trusted_customers.select("email"), f"{root}/fixed/{new_run_id()}/customer_emails")
     readings = L.parse_accelerometer_json(line_stream(spark, lines_path)).drop("file_name", "line_no")
     kept = accelerometer_trusted(readings, customers)
     sink = f"{root}/accelerometer_trusted"
@@ -64,7 +65,7 @@ def incremental_step_trainer_trusted(
     spark: SparkSession, lines_path: str, curated: DataFrame, root: str
 ) -> DataFrame:
     """Append device readings of newly landed files, once per curated owner of their serial."""
-    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed_owners")
+    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners")
     readings = L.parse_step_trainer_json(line_stream(spark, lines_path)).drop("file_name", "line_no")
     kept = step_trainer_trusted(readings, owners)
     sink = f"{root}/step_trainer_trusted"
@@ -88,7 +89,7 @@ def incremental_machine_learning_curated(
     new devices x (phones before ``b`` + new phones) and devices before ``b``
     x new phones; all joins are equi-joins on (serial, time).
     """
-    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed_owners")
+    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners")
     steps_seen, phones_seen, out = f"{root}/seen_steps", f"{root}/seen_phones", f"{root}/machine_learning_curated"
     step_cols = schemas.STEP_TRAINER_TRUSTED_COLUMNS
     if not path_exists(spark, f"{out}/batch_id=-1"):

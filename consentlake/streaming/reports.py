@@ -29,7 +29,7 @@ from consentlake.streaming.source import (
     run_available,
     write_batch_partition,
 )
-from consentlake.workspace import job_folder
+from consentlake.workspace import job_folder, new_run_id
 
 MINUTE_MS = 60_000
 SLIDE_MS = 300_000
@@ -39,6 +39,7 @@ WATERMARK_DELAY_MS = 600_000
 
 
 def _fixed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    # Each run stores its own copy under a fresh folder (see new_run_id).
     write_parquet(df, path)
     return spark.read.parquet(path)
 
@@ -57,7 +58,7 @@ _MINUTE_PARTIALS = T.StructType([
 
 def stream_readings_per_minute(spark: SparkSession, lines_path: str, trusted_emails: DataFrame, root: str) -> DataFrame:
     """Per trusted user and one-minute window: readings and mean axes, late rows included."""
-    emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed_emails")
+    emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/minute_partials"
 
     def reduce(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +88,7 @@ _SESSION_PARTIALS = "user string, session_start bigint, session_end bigint, read
 
 def stream_user_sessions(spark: SparkSession, lines_path: str, trusted_emails: DataFrame, root: str) -> DataFrame:
     """Per trusted user, sessions split at 30-second pauses over the whole stream, late rows included."""
-    emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed_emails")
+    emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/session_partials"
 
     def reduce(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +114,7 @@ def stream_dedup_readings(spark: SparkSession, lines_path: str, root: str) -> Da
 
 def stream_sensor_alignment(spark: SparkSession, lines_path: str, curated: DataFrame, root: str) -> DataFrame:
     """Streamed device readings joined to streamed phone readings of the device's curated owner at equal time."""
-    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed_owners").where(
+    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners").where(
         F.col("serialNumber").isNotNull() & F.col("email").isNotNull()
     ).select(F.col("serialNumber").alias("__serial"), F.col("email").alias("__owner"))
     steps = L.parse_step_trainer_json(line_stream(spark, lines_path)).drop("file_name", "line_no")
@@ -175,7 +176,7 @@ _SLIDING_PARTIALS = T.StructType([
 
 def stream_device_distance_sliding(spark: SparkSession, lines_path: str, curated: DataFrame, root: str) -> DataFrame:
     """Per curated device, ten-minute windows sliding every five minutes: readings and distance statistics."""
-    serials = _fixed(spark, curated.select("serialNumber"), f"{root}/fixed_serials")
+    serials = _fixed(spark, curated.select("serialNumber"), f"{root}/fixed/{new_run_id()}/serials")
     partials = f"{root}/sliding_partials"
 
     def reduce(batch: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,8 @@ from the session and never invented here.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,5 +43,20 @@ STATE_LAYOUT = "v2"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Output folder of one job over given inputs; reruns land in the same place."""
+    """Home folder of one job over given inputs; stream progress kept here survives restarts."""
     return f"{shared_root(spark)}/consentlake/{STATE_LAYOUT}/{job}/{input_key(*inputs)}"
+
+
+def new_run_id() -> str:
+    """A name no earlier run used, for a run's own output folder.
+
+    Jobs write each run's tables into a fresh folder and point the registered
+    table names at it, so a rerun replaces what the names show without
+    deleting files an earlier run made.
+    """
+    return f"run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A fresh output folder for one run of a job."""
+    return f"{job_folder(spark, job, *inputs)}/{new_run_id()}"

@@ -74,14 +74,16 @@ def test_read_with_schema_refuses_missing_columns(spark):
 
 
 def test_write_partitioned_and_register(spark):
-    folder = _folder("sink")
+    folder = _folder("sink") + "/table"
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, k string")
     tables.write_parquet(df, folder, partition_keys=["k"])
     assert {"k=a", "k=b"} <= set(os.listdir(folder))
     name = tables.register_external_table(spark, "sink_test", None, folder, "parquet",
                                           properties={"zone": "tests"}, comment="made up")
     assert spark.table("sink_test").where("k = 'a'").count() == 2
-    tables.write_parquet(df.where("n > 1"), folder, partition_keys=["k"])
+    with pytest.raises(Exception):
+        tables.write_parquet(df, folder)
+    tables.write_parquet(df.where("n > 1"), folder, partition_keys=["k"], mode="overwrite")
     spark.catalog.refreshTable("sink_test")
     assert spark.table("sink_test").count() == 2
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}

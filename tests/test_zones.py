@@ -40,3 +40,12 @@ def test_partitioning_of_the_input_changes_nothing(spark):
         a = sorted(map(repr, plain.table(name).collect()))
         b = sorted(map(repr, spread.table(name).collect()))
         assert a == b, name
+
+
+def test_reruns_keep_earlier_files(spark):
+    folder = data_dir("sf0.01")
+    first = zones.customer_trusted_job(spark, folder).inputFiles()
+    second = zones.customer_trusted_job(spark, folder).inputFiles()
+    assert set(first).isdisjoint(second)
+    import os
+    assert all(os.path.exists(f.replace("file:", "")) for f in first)
