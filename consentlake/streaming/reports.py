@@ -23,6 +23,7 @@ from consentlake.plans.zones import customer_trusted, zones_from
 from consentlake.sources import landing_lines as L
 from consentlake.sources.tables import read_landing_table, table_path, write_parquet
 from consentlake.streaming.source import (
+    DEFAULT_FILES_PER_TRIGGER,
     foreach_batch,
     line_stream,
     read_batches,
@@ -56,7 +57,13 @@ _MINUTE_PARTIALS = T.StructType([
 ])
 
 
-def stream_readings_per_minute(spark: SparkSession, lines_path: str, trusted_emails: DataFrame, root: str) -> DataFrame:
+def stream_readings_per_minute(
+    spark: SparkSession,
+    lines_path: str,
+    trusted_emails: DataFrame,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+) -> DataFrame:
     """Per trusted user and one-minute window: readings and mean axes, late rows included."""
     emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/minute_partials"
@@ -69,7 +76,7 @@ def stream_readings_per_minute(spark: SparkSession, lines_path: str, trusted_ema
         )
         write_batch_partition(part, partials, batch_id)
 
-    run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
     merged = read_batches(spark, partials, _MINUTE_PARTIALS).groupBy("user", "start_ms").agg(
         F.sum("readings").alias("readings"),
         *[F.try_divide(F.sum(f"sum_{a}"), F.sum(f"n_{a}")).alias(f"avg_{a}") for a in "xyz"],
@@ -86,7 +93,13 @@ def stream_readings_per_minute(spark: SparkSession, lines_path: str, trusted_ema
 _SESSION_PARTIALS = "user string, session_start bigint, session_end bigint, readings bigint"
 
 
-def stream_user_sessions(spark: SparkSession, lines_path: str, trusted_emails: DataFrame, root: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession,
+    lines_path: str,
+    trusted_emails: DataFrame,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+) -> DataFrame:
     """Per trusted user, sessions split at 30-second pauses over the whole stream, late rows included."""
     emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/session_partials"
@@ -95,7 +108,7 @@ def stream_user_sessions(spark: SparkSession, lines_path: str, trusted_emails: D
         rows = _trusted_readings(batch, emails)
         write_batch_partition(sessions(rows, "user", "timestamp", SESSION_GAP_MS), partials, batch_id)
 
-    run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
     parts = read_batches(spark, partials, T._parse_datatype_string(_SESSION_PARTIALS))
     return merge_intervals(parts, "user", "session_start", "session_end", "readings", SESSION_GAP_MS).select(
         "user", "session_start", "session_end", F.col("readings").cast("bigint").alias("readings"))
@@ -138,7 +151,13 @@ _LATE = "file_name string, line_no int, user string, timestamp bigint, watermark
 _HIGH = "high bigint"
 
 
-def stream_late_readings(spark: SparkSession, lines_path: str, root: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def stream_late_readings(
+    spark: SparkSession,
+    lines_path: str,
+    root: str,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+) -> DataFrame:
     """Readings below their file's event-time watermark, written to a side table instead of dropped.
 
     A file's watermark is the greatest reading time of all files processed
@@ -162,7 +181,7 @@ def stream_late_readings(spark: SparkSession, lines_path: str, root: str, delay_
         write_batch_partition(late, late_path, batch_id)
         write_batch_partition(rows.agg(F.max("timestamp").alias("high")), high_path, batch_id)
 
-    run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
     return read_batches(spark, late_path, T._parse_datatype_string(_LATE))
 
 
@@ -174,7 +193,13 @@ _SLIDING_PARTIALS = T.StructType([
 ])
 
 
-def stream_device_distance_sliding(spark: SparkSession, lines_path: str, curated: DataFrame, root: str) -> DataFrame:
+def stream_device_distance_sliding(
+    spark: SparkSession,
+    lines_path: str,
+    curated: DataFrame,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+) -> DataFrame:
     """Per curated device, ten-minute windows sliding every five minutes: readings and distance statistics."""
     serials = _fixed(spark, curated.select("serialNumber"), f"{root}/fixed/{new_run_id()}/serials")
     partials = f"{root}/sliding_partials"
@@ -193,7 +218,7 @@ def stream_device_distance_sliding(spark: SparkSession, lines_path: str, curated
         )
         write_batch_partition(part, partials, batch_id)
 
-    run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
     merged = read_batches(spark, partials, _SLIDING_PARTIALS).groupBy("serialNumber", "start_ms").agg(
         F.sum("readings").cast("bigint").alias("readings"),
         F.sum("valid_readings").cast("bigint").alias("valid_readings"),

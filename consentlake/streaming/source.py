@@ -37,7 +37,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a large backlog is worked off in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def line_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """Landing lines as a stream from a folder of Parquet files (or one Parquet file)."""
     reader = spark.readStream.schema(schemas.LANDING_LINES)
     if max_files_per_trigger:

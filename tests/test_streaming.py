@@ -172,3 +172,32 @@ def test_merging_partial_sessions_matches_one_pass(spark, lines, zones):
     for bucket in (3_600_000, 20_000):
         got = merge_intervals(parts, "user", "session_start", "session_end", "readings", 30_000, bucket)
         assert bag(got.select("user", "session_start", "session_end", "readings").collect()) == bag(want.collect())
+
+
+def test_reports_over_many_micro_batches(spark):
+    """Landing files read one per micro-batch give the same reports as one pass over all lines."""
+    folder = data_dir("sf0.1")
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    z = zones_from(spark, folder)
+    emails = z.customer_trusted.where(F.col("email").isNotNull())
+    landing = _fresh("drops")
+    ms = F.unix_millis("arrived_at")
+    cuts = lines.agg(F.percentile_approx(ms, [0.33, 0.66])).first()[0]
+    for part in (lines.where(ms <= cuts[0]), lines.where((ms > cuts[0]) & (ms <= cuts[1])), lines.where(ms > cuts[1])):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    rows = L.parse_accelerometer_json(lines).where(F.col("timestamp").isNotNull()).join(
+        emails.select("email"), F.col("user") == F.col("email"), "left_semi")
+
+    got = S.stream_user_sessions(spark, landing, emails, _fresh("sessions"), files_per_trigger=1)
+    want = sessions(rows, "user", "timestamp", 30_000).select("user", "session_start", "session_end", "readings")
+    assert bag(got.collect()) == bag(want.collect())
+
+    got = S.stream_readings_per_minute(spark, landing, emails, _fresh("minutes"), files_per_trigger=1)
+    start = F.floor(F.col("timestamp") / 60000) * 60000
+    want = rows.groupBy("user", F.timestamp_millis(start).alias("ws"), F.timestamp_millis(start + 60000).alias("we")).agg(
+        F.count("*"), F.avg("x"), F.avg("y"), F.avg("z"))
+    assert bag(got.collect()) == bag(want.collect())
+
+    one_pass = S.stream_late_readings(spark, f"{folder}/landing_lines.parquet", _fresh("late1"))
+    batched = S.stream_late_readings(spark, landing, _fresh("late3"), files_per_trigger=1)
+    assert bag(batched.collect()) == bag(one_pass.collect())
