@@ -29,7 +29,13 @@ from consentlake.plans.zones import (
     zones_from,
 )
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, register_external_table, table_path, write_parquet
+from consentlake.sources.tables import (
+    drop_relation,
+    read_landing_table,
+    register_external_table,
+    table_path,
+    write_parquet,
+)
 from consentlake.streaming.source import (
     foreach_batch,
     line_stream,
@@ -123,6 +129,10 @@ def incremental_machine_learning_curated(
         batch.unpersist()
 
     run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
+    # The training table by name: every micro-batch's rows, without the batch bookkeeping column.
+    drop_relation(spark, "machine_learning_curated")
+    columns = ", ".join(f"`{c}`" for c in schemas.MACHINE_LEARNING_CURATED_COLUMNS)
+    spark.sql(f"CREATE VIEW machine_learning_curated AS SELECT {columns} FROM parquet.`{out}`")
     return read_batches(spark, out, schemas.MACHINE_LEARNING_CURATED)
 
 

@@ -21,7 +21,7 @@ from consentlake.operators.relational import gate_by_key
 from consentlake.operators.sessions import merge_intervals, sessions
 from consentlake.plans.zones import customer_trusted, zones_from
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, table_path, write_parquet
+from consentlake.sources.tables import read_landing_table, register_external_table, table_path, write_parquet
 from consentlake.streaming.source import (
     DEFAULT_FILES_PER_TRIGGER,
     foreach_batch,
@@ -144,6 +144,7 @@ def stream_sensor_alignment(spark: SparkSession, lines_path: str, curated: DataF
     )
     sink = f"{root}/machine_learning_curated"
     run_available(aligned.writeStream.format("parquet").outputMode("append"), f"{root}/_checkpoint", sink)
+    register_external_table(spark, "machine_learning_curated", schemas.MACHINE_LEARNING_CURATED, sink, "parquet")
     return spark.read.parquet(sink)
 
 

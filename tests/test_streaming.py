@@ -201,3 +201,11 @@ def test_reports_over_many_micro_batches(spark):
     one_pass = S.stream_late_readings(spark, f"{folder}/landing_lines.parquet", _fresh("late1"))
     batched = S.stream_late_readings(spark, landing, _fresh("late3"), files_per_trigger=1)
     assert bag(batched.collect()) == bag(one_pass.collect())
+
+
+def test_streamed_training_rows_are_registered(spark, folder):
+    n = S.stream_sensor_alignment_job(spark, folder).count()
+    assert spark.table("machine_learning_curated").count() == n
+    m = I.incremental_machine_learning_curated_job(spark, folder).count()
+    assert spark.table("machine_learning_curated").columns == schemas.MACHINE_LEARNING_CURATED_COLUMNS
+    assert spark.table("machine_learning_curated").count() == m
