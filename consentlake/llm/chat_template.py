@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HEAD, MIDDLE, FOOT = "### ", ": ", "</turn>\n"
 #: Control strings and how they are written inside a role or text; the backslash itself comes first.
@@ -84,14 +85,18 @@ def assemble(conversations: pa.ListArray) -> pa.StructArray:
     return pa.StructArray.from_arrays([formatted.cast(pa.string()), masks], ["formatted", "loss_spans"])
 
 
-@F.arrow_udf("formatted string, loss_spans array<struct<start: int, end: int>>")
+SPANS = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))
+TURNS = T.ArrayType(T.StructType().add("role", "string").add("text", "string"))
+
+
+@F.arrow_udf(T.StructType().add("formatted", "string").add("loss_spans", SPANS))
 def format_turns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         groups = [assemble(lists.slice(at, GROUP)) for at in range(0, max(len(lists), 1), GROUP)]
         yield pa.concat_arrays(groups)
 
 
-@F.arrow_udf("turns array<struct<role: string, text: string>>, loss array<string>")
+@F.arrow_udf(T.StructType().add("turns", TURNS).add("loss", T.ArrayType(T.StringType())))
 def parse_turns(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Turns, and texts under the loss mask, read from formatted conversations and their masks."""
     for texts, masks in batches:

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from consentlake.sources.tables import table_path
 
@@ -32,7 +33,7 @@ STEPS = 50
 #: Rules: shares of repeated words, of symbols and of repeated lines, and the mean length of words; more is worse.
 RULES = ("repeated", "symbols", "duplicate_lines", "word_length")
 
-MEASURES = pa.struct([(x, pa.int64()) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")])
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 # Odd multipliers, one for each word of a window, that make a window's words one number.
@@ -72,12 +73,12 @@ def measure(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
 def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The measures of each text; all are 0 for a NULL or blank text."""
     for texts in batches:
         columns = zip(*[measure(text.as_py()) for text in texts]) if len(texts) else [[]] * len(MEASURES)
-        yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], fields=list(MEASURES))
+        yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], list(MEASURES))
 
 
 def base_failed(m: str) -> Column:
@@ -182,4 +183,4 @@ def quality_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the measures of its text and whether it is good enough to keep."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     judged = judge_documents(documents, spark.read.parquet(table_path(tables_dir, "labels")))
-    return judged.select("doc_id", *[f"m.{x.name}" for x in MEASURES if x.name != "n_lines"], "base_failed", "kept")
+    return judged.select("doc_id", *[f"m.{name}" for name in MEASURES[:-1]], "base_failed", "kept")
