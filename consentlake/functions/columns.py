@@ -34,8 +34,11 @@ def epoch_ms_to_timestamp(c: Column | str) -> Column:
 
 
 def epoch_ms_to_date(c: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(c) / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone.
+
+    NULL for a time so far off that its day has no date.
+    """
+    return F.date_from_unix_date(F.floor(_col(c) / F.lit(86_400_000)).try_cast("int"))
 
 
 def magnitude(x: Column | str, y: Column | str, z: Column | str) -> Column:

@@ -14,12 +14,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECTS_SCHEMA = "array<map<string,variant>>"
+#: JSON as its standard has it: no bare or quoted NaN for a number, no single quotes.
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+JSON_SPACE = " \t\r\n"
 
 
 def parse_objects(line: Column | str) -> Column:
     """The line's top-level JSON values as ``array<map<string,variant>>``, NULL if broken."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), OBJECTS_SCHEMA)
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), OBJECTS_SCHEMA, STRICT)
+
+
+def holds_objects(line: Column | str) -> Column:
+    """Whether a line is one complete JSON object, or several in a row, and nothing else."""
+    line = F.col(line) if isinstance(line, str) else line
+    # Objects side by side get a comma between them; within strings that harms nothing, as no value is read here.
+    parted = F.regexp_replace(line, r"\}[ \t\r\n]*\{", "},{")
+    objects = F.from_json(F.concat(F.lit("["), parted, F.lit("]")), "array<map<string,string>>", STRICT)
+    return F.coalesce(objects.getItem(0).isNotNull() & ends_object(line), F.lit(False))
+
+
+def ends_object(line: Column) -> Column:
+    """Whether the last character but for JSON white space is a closing brace."""
+    return F.rtrim(line, F.lit(JSON_SPACE)).endswith("}")
 
 
 def single_object(objects: Column, line: Column) -> Column:
@@ -28,7 +45,7 @@ def single_object(objects: Column, line: Column) -> Column:
         objects.isNotNull()
         & (F.size(objects) == 1)
         & objects.getItem(0).isNotNull()
-        & F.rtrim(line).endswith("}")
+        & ends_object(line)
     )
     return F.when(ok, objects.getItem(0))
 

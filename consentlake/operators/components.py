@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from consentlake.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_MIN_SHARE, heavy_keys, split_join
+from consentlake.operators.skew import DEFAULT_MIN_SHARE, heavy_keys, salted_join
 
 
 def bipartite_components(
-    edges: DataFrame, node: str, via: str, min_share: float = DEFAULT_MIN_SHARE, min_rows: int = DEFAULT_MIN_ROWS
+    edges: DataFrame, node: str, via: str, min_share: float = DEFAULT_MIN_SHARE
 ) -> DataFrame:
     """(node, component) where component is the smallest node reachable through shared ``via`` values."""
     e = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
@@ -42,8 +42,8 @@ def bipartite_components(
         targets = spread.select(F.col(node).alias("__target"), F.col("component").alias("__jump"))
         # Hot labels are read off the previous round's stored labels: cheap to count,
         # and which keys count as hot only decides the join route, never the result.
-        hot = heavy_keys(labels, "component", min_share, min_rows)
-        jumped = split_join(spread, targets, "component", "__target", "inner", hot).select(
+        hot = heavy_keys(labels, "component", min_share)
+        jumped = salted_join(spread, targets, "component", "__target", "inner", hot).select(
             node, F.least("component", "__jump").alias("component"), "__old"
         )
         # Each round is written to the shared checkpoint folder: it cuts the

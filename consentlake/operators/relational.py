@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlake.operators.skew import split_join
+from consentlake.operators.skew import salted_join
 
 
 def consent_filter(df: DataFrame, column: str = "shareWithResearchAsOfDate") -> DataFrame:
@@ -76,7 +76,7 @@ def gate_by_key(
     gated by broadcast instead of being shuffled.
     """
     allowed = keys.select(F.col(f"`{key_col}`").alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    return split_join(rows, allowed, row_key, "__key", "left_semi", hot)
+    return salted_join(rows, allowed, row_key, "__key", "left_semi", hot)
 
 
 def gate_by_user(readings: DataFrame, customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def gate_by_serial(
         .agg(F.count("*").alias("__owners"))
     )
     cols = readings.columns
-    joined = split_join(readings, owners, "serialNumber", "__serial", "inner", hot)
+    joined = salted_join(readings, owners, "serialNumber", "__serial", "inner", hot)
     return joined.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__owners").cast("int"))).alias("__copy")).select(*cols)
 
 

@@ -1,12 +1,10 @@
-"""Joins that keep a hot key's rows off the shuffle.
-
-A key is hot when it holds at least ``min_rows`` rows and at least
-``min_share`` of all rows, so there are never more than ``1 / min_share``
-hot keys: that list has a proven size bound and is broadcast.  Rows of hot
-keys meet the (unique-per-key) other side through a broadcast hash join in
-the tasks that read them; every other row goes through the ordinary shuffle
-join.  Finding the hot keys is one partially aggregated pass over the key
-column alone.
+"""Joins that spread a hot key's rows over many tasks.
+
+A key is hot when it holds at least ``min_share`` of all rows, so there are
+never more than ``1 / min_share`` hot keys: that list has a proven size bound
+and is broadcast.  Rows of a hot key get one of SALTS numbers, and the single
+row that they join to is repeated once per number; all other rows keep the
+number 0.  The large side is read once, and the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -14,31 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY = "__hot_key"
+from consentlake.workspace import run_folder
+
+HOT_KEY, SALT, SIDE_SALT = "__hot_key", "__salt", "__side_salt"
 DEFAULT_MIN_SHARE = 1e-4
-DEFAULT_MIN_ROWS = 1_000_000
+SALTS = 16
 
 
-def heavy_keys(
-    df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE, min_rows: int = DEFAULT_MIN_ROWS
-) -> DataFrame | None:
-    """Key values holding at least ``min_rows`` rows and ``min_share`` of all rows (at most 1/min_share values).
+def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """Key values holding at least ``min_share`` of all rows: at most 1/min_share values.
 
-    Returns None when the table has fewer than ``min_rows`` rows, so that no
-    key can be hot and joins keep their plain plan; the row count is read
-    first, which for Parquet comes from file footers.
+    One partially aggregated pass over the key column; the short list is stored
+    on shared storage, so joins that use it never count again.
     """
-    if min_rows > 0 and df.count() < min_rows:
-        return None
-    keyed = df.select(F.col(f"`{key}`").alias(HOT_KEY))
-    counts = keyed.groupBy(HOT_KEY).agg(F.count("*").alias("__rows"))
+    counts = df.select(F.col(f"`{key}`").alias(HOT_KEY)).groupBy(HOT_KEY).agg(F.count("*").alias("__rows"))
     # The total comes from the per-key counts, not from a second scan of the rows.
-    total = counts.agg(F.sum("__rows"))
-    floor = F.greatest(F.lit(min_rows).cast("double"), F.lit(min_share) * total.scalar())
-    return counts.where(F.col(HOT_KEY).isNotNull() & (F.col("__rows") >= floor)).select(HOT_KEY)
+    floor = F.lit(min_share) * counts.agg(F.sum("__rows")).scalar()
+    path = run_folder(df.sparkSession, "hot-keys", key)
+    counts.where(F.col(HOT_KEY).isNotNull() & (F.col("__rows") >= floor)).select(HOT_KEY).write.parquet(path)
+    return df.sparkSession.read.schema(df.select(F.col(f"`{key}`").alias(HOT_KEY)).schema).parquet(path)
 
 
-def split_join(
+def salted_join(
     big: DataFrame,
     unique_side: DataFrame,
     big_key: str,
@@ -48,16 +43,15 @@ def split_join(
 ) -> DataFrame:
     """``big`` joined to ``unique_side`` (at most one row per key) on big_key = side_key.
 
-    ``how`` is ``inner`` or ``left_semi``.  With ``hot`` keys given, their rows
-    are joined by broadcast -- the side's rows for hot keys number at most
-    the hot keys -- and only the remaining rows are shuffled.
+    ``how`` is ``inner`` or ``left_semi``.  Without a list of ``hot`` keys the
+    join is a plain one.
     """
-    cond = F.col(f"`{big_key}`") == F.col(f"`{side_key}`")
+    same = F.col(f"`{big_key}`") == F.col(f"`{side_key}`")
     if hot is None:
-        return big.join(unique_side, cond, how)
-    hot_b = F.broadcast(hot)
-    is_hot = F.col(f"`{big_key}`") == F.col(HOT_KEY)
-    big_hot = big.join(hot_b, is_hot, "left_semi")
-    big_cold = big.join(hot_b, is_hot, "left_anti")
-    side_hot = unique_side.join(hot_b, F.col(f"`{side_key}`") == F.col(HOT_KEY), "left_semi")
-    return big_hot.join(F.broadcast(side_hot), cond, how).unionByName(big_cold.join(unique_side, cond, how))
+        return big.join(unique_side, same, how)
+    known = F.broadcast(hot)
+    number = F.when(F.col(HOT_KEY).isNotNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(SALTS))).otherwise(0)
+    numbers = F.when(F.col(HOT_KEY).isNotNull(), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    rows = big.join(known, F.col(f"`{big_key}`") == F.col(HOT_KEY), "left").withColumn(SALT, number.cast("int")).drop(HOT_KEY)
+    side = unique_side.join(known, F.col(f"`{side_key}`") == F.col(HOT_KEY), "left").withColumn(SIDE_SALT, F.explode(numbers)).drop(HOT_KEY)
+    return rows.join(side, same & (F.col(SALT) == F.col(SIDE_SALT)), how).drop(SALT, SIDE_SALT)

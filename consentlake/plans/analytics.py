@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from consentlake.functions.columns import epoch_ms_to_date, magnitude
 from consentlake.operators.components import bipartite_components
 from consentlake.operators.sessions import sessions
-from consentlake.operators.skew import split_join
+from consentlake.operators.skew import salted_join
 from consentlake.plans.zones import Zones, zones_from
 
 SESSION_GAP_MS = 30_000
@@ -157,7 +157,7 @@ def motion_outliers(
     ).withColumn("magnitude", magnitude("x", "y", "z"))
     stats = rows.groupBy(F.col("user").alias("__user")).agg(
         F.avg("magnitude").alias("__mean"), F.stddev_samp("magnitude").alias("__sd"))
-    joined = split_join(rows, stats.where(F.col("__sd") > 0), "user", "__user", "inner", hot_users)
+    joined = salted_join(rows, stats.where(F.col("__sd") > 0), "user", "__user", "inner", hot_users)
     z = (F.col("magnitude") - F.col("__mean")) / F.col("__sd")
     return joined.where(F.abs(F.col("magnitude") - F.col("__mean")) > F.lit(sigmas) * F.col("__sd")).select(
         "user", "timestamp", "x", "y", "z", "magnitude", z.alias("z_score")

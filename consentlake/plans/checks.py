@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from consentlake import schemas
 from consentlake.functions.columns import unicode_blank
 from consentlake.operators.asof import nearest_times
-from consentlake.operators.skew import split_join
+from consentlake.operators.skew import salted_join
 from consentlake.plans.zones import Zones, owned_phone_readings, row_counts, zones_from
 
 CONSENT = "shareWithResearchAsOfDate"
@@ -127,7 +127,7 @@ def pre_consent_readings(z: Zones) -> DataFrame:
         F.col("email").alias("__email"), F.col(CONSENT).alias("consent_date")
     )
     # Emails are unique among trusted customers: hot users' readings meet them by broadcast.
-    before = split_join(z.accelerometer_trusted, consent, "user", "__email", "inner", z.hot_users).where(
+    before = salted_join(z.accelerometer_trusted, consent, "user", "__email", "inner", z.hot_users).where(
         F.col("timestamp").isNotNull() & (F.col("timestamp") < F.col("consent_date"))
     )
     return before.groupBy("user", "consent_date").agg(
@@ -256,7 +256,7 @@ def key_skew_report(z: Zones) -> DataFrame:
         counts = z.table(table).groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
         parts.append(counts.agg(
             F.min(F.when(F.col("v").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v")))).alias("top"),
-            F.sum("n").alias("total_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
             F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
             F.count("v").alias("distinct_values"),
         ).select(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake import schemas
-from consentlake.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_MIN_SHARE, heavy_keys, split_join
+from consentlake.operators.skew import DEFAULT_MIN_SHARE, heavy_keys, salted_join
 from consentlake.operators.relational import (
     attach_owner,
     consent_filter,
@@ -97,7 +97,7 @@ def owned_phone_readings(
     owners = curated.select(F.col("email").alias("__owner"), F.col("serialNumber").alias("__serial")).where(
         F.col("__owner").isNotNull() & F.col("__serial").isNotNull()
     )
-    joined = split_join(trusted_readings, owners, "user", "__owner", "inner", hot_users)
+    joined = salted_join(trusted_readings, owners, "user", "__owner", "inner", hot_users)
     return joined.select(
         F.col("__serial").alias("owner_serial"),
         F.col("timestamp").alias("accelerometer_timeStamp"),
@@ -155,23 +155,22 @@ class Zones:
         accelerometer_landing: DataFrame,
         step_trainer_landing: DataFrame,
         min_share: float = DEFAULT_MIN_SHARE,
-        min_rows: int = DEFAULT_MIN_ROWS,
     ):
         self.customer_landing = customer_landing
         self.accelerometer_landing = accelerometer_landing
         self.step_trainer_landing = step_trainer_landing
-        self.min_share, self.min_rows = min_share, min_rows
+        self.min_share = min_share
         self.customer_trusted = customer_trusted(customer_landing)
         # Gating by landing readings equals gating by trusted ones: only trusted emails survive either way.
         self.customers_curated = customers_curated(self.customer_trusted, accelerometer_landing)
 
     @cached_property
-    def hot_users(self) -> DataFrame | None:
-        return heavy_keys(self.accelerometer_landing, "user", self.min_share, self.min_rows)
+    def hot_users(self) -> DataFrame:
+        return heavy_keys(self.accelerometer_landing, "user", self.min_share)
 
     @cached_property
-    def hot_serials(self) -> DataFrame | None:
-        return heavy_keys(self.step_trainer_landing, "serialNumber", self.min_share, self.min_rows)
+    def hot_serials(self) -> DataFrame:
+        return heavy_keys(self.step_trainer_landing, "serialNumber", self.min_share)
 
     @cached_property
     def accelerometer_trusted(self) -> DataFrame:

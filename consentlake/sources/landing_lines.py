@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from consentlake import schemas
 from consentlake.functions.columns import ascii_lower, is_blank
-from consentlake.functions.json_values import parse_objects, single_object
+from consentlake.functions.json_values import STRICT, holds_objects, parse_objects, single_object
 from consentlake.sources.tables import drop_relation, spread
 
 LINE_KEY = ["file_name", "line_no"]
@@ -43,7 +43,9 @@ def parse_json_lines(lines: DataFrame, source: str, keep: tuple[str, ...] = ("fi
     of two objects on one line the first is read.
     """
     schema = _source_schema(source)
-    parsed = records(lines, source).select(*keep, F.from_json("line", schema).alias("r"))
+    parsed = records(lines, source).select(
+        *keep, F.when(holds_objects("line"), F.from_json("line", schema, STRICT)).alias("r")
+    )
     return parsed.select(*keep, *[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
@@ -99,7 +101,7 @@ def read_json_any_case(lines: DataFrame, source: str = "customer") -> DataFrame:
     schema = _source_schema(source)
     parsed = records(lines, source).select(
         "file_name", "line_no",
-        F.map_entries(F.from_json("line", "map<string,string>")).alias("entries"),
+        F.map_entries(F.when(holds_objects("line"), F.from_json("line", "map<string,string>", STRICT))).alias("entries"),
     )
     return parsed.select(
         "file_name",
@@ -287,7 +289,9 @@ def duplicate_landing_files(lines: DataFrame) -> DataFrame:
     Candidates with equal fingerprints are then confirmed line by line with a
     join against the earliest file of their group.
     """
-    per_line = lines.select(
+    # Lines count by their order in the file, so a copy numbered with gaps is still one.
+    order = F.row_number().over(Window.partitionBy("source", "file_name").orderBy("line_no", "line"))
+    per_line = lines.withColumn("line_no", order).select(
         "source", "file_name", "arrived_at", "line_no", "line",
         F.xxhash64("line_no", "line").cast("decimal(38,0)").alias("h1"),
         F.xxhash64("line", "line_no", F.lit("\u0001")).cast("decimal(38,0)").alias("h2"),

@@ -120,8 +120,8 @@ def incremental_machine_learning_curated(
         write_batch_partition(new_phones, phones_seen, batch_id)
         old_steps = read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA, before=batch_id)
         old_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, before=batch_id)
-        stored_steps = spark.read.parquet(steps_seen).where(F.col("batch_id") == batch_id).drop("batch_id")
-        stored_phones = spark.read.parquet(phones_seen).where(F.col("batch_id") == batch_id).drop("batch_id")
+        stored_steps = spark.read.schema(schemas.STEP_TRAINER_SCHEMA).parquet(f"{steps_seen}/batch_id={batch_id}")
+        stored_phones = spark.read.schema(_PHONE_SCHEMA).parquet(f"{phones_seen}/batch_id={batch_id}")
         delta = _align_on_serial_and_time(stored_steps, old_phones.unionByName(stored_phones)).unionByName(
             _align_on_serial_and_time(old_steps, stored_phones)
         )
@@ -163,16 +163,24 @@ def upsert_customer_trusted(spark: SparkSession, existing: DataFrame, new_record
 
 
 def current_customer_trusted(spark: SparkSession, customer_landing: DataFrame, root: str) -> DataFrame:
-    """The trusted customer table of this workspace, created from the landing table on first use."""
+    """The trusted customer table of this workspace, created from the landing table on first use.
+
+    Only versions whose write finished count, so a job that broke off leaves
+    the version before it in place.
+    """
     base = f"{root}/customer_trusted"
     if not path_exists(spark, base):
         write_parquet(customer_trusted(customer_landing), f"{base}/v0")
     jvm_fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
     fs = jvm_fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(jvm_fs_path) if s.getPath().getName().startswith("v")),
+        (s.getPath().getName() for s in fs.listStatus(jvm_fs_path)
+         if s.getPath().getName().startswith("v") and path_exists(spark, f"{s.getPath()}/_SUCCESS")),
         key=lambda n: int(n[1:]),
     )
+    if not names:
+        names = [f"v{int(time.time() * 1000)}"]
+        write_parquet(customer_trusted(customer_landing), f"{base}/{names[0]}")
     latest = f"{base}/{names[-1]}"
     register_external_table(spark, "customer_trusted", schemas.CUSTOMER_LANDING, latest, "parquet")
     return spark.table("customer_trusted")

@@ -11,7 +11,7 @@ from consentlake.operators import relational as R
 from consentlake.operators.asof import nearest_times
 from consentlake.operators.components import bipartite_components
 from consentlake.operators.sessions import sessions
-from consentlake.operators.skew import heavy_keys, split_join
+from consentlake.operators.skew import heavy_keys, salted_join
 
 
 def _rng():
@@ -120,15 +120,15 @@ def test_fan_out_joins(spark):
     assert aligned == Counter({(10, 0.5): 2, (20, 1.5): 1})
 
 
-def test_split_join_keeps_every_row(spark):
+def test_salted_join_keeps_every_row(spark):
     rng = _rng()
     big = spark.createDataFrame([(rng.choice(["hot"] * 8 + ["a", "b", None]), i) for i in range(300)], "k string, i int")
     side = spark.createDataFrame([("hot", 1), ("a", 2)], "sk string, v int")
-    hot = heavy_keys(big, "k", min_share=0.3, min_rows=0)
+    hot = heavy_keys(big, "k", min_share=0.3)
     assert [r[0] for r in hot.collect()] == ["hot"]
     for how in ("inner", "left_semi"):
         plain = Counter(tuple(r) for r in big.join(side, F.col("k") == F.col("sk"), how).collect())
-        split = Counter(tuple(r) for r in split_join(big, side, "k", "sk", how, hot).collect())
+        split = Counter(tuple(r) for r in salted_join(big, side, "k", "sk", how, hot).collect())
         assert plain == split
 
 

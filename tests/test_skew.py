@@ -1,4 +1,4 @@
-"""Hot-key joins: forcing the broadcast path for heavy users and serials changes no result."""
+"""Hot-key joins: salting heavy users and serials changes no result and reads each large table once."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ TABLES = ["customer_trusted", "accelerometer_trusted", "customers_curated", "ste
 
 @pytest.fixture(scope="module")
 def hot_zones(spark):
-    return Zones(*landing_tables(spark, data_dir("sf0.01")), min_share=0.05, min_rows=0)
+    return Zones(*landing_tables(spark, data_dir("sf0.01")), min_share=0.05)
 
 
 def test_hot_keys_found(hot_zones):
@@ -34,10 +34,8 @@ def test_same_rows_with_hot_path(hot_zones, name):
     assert_same_bag(hot_zones.table(name), want)
 
 
-def test_hot_rows_join_by_broadcast(hot_zones):
+def test_large_table_is_read_once(hot_zones):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         hot_zones.accelerometer_trusted.explain()
-    text = buf.getvalue()
-    assert re.search(r"BroadcastHashJoin \[user#\d+\], \[__hot_key#\d+\], LeftAnti", text)
-    assert re.search(r"BroadcastHashJoin \[user#\d+\], \[__hot_key#\d+\], LeftSemi", text)
+    assert len(re.findall(r"FileScan parquet \[user#\d+", buf.getvalue().split("== Initial Plan ==")[-1])) == 1
