@@ -25,6 +25,8 @@ from consentlake.sources.tables import table_path
 #: Shingles known to be common; they count as less rare than all others.  More
 #: would only save time: the order of rarity never changes the result.
 COMMON = 100_000
+#: Parts into which hashes are sorted to bound from above how much two sets share.
+BUCKETS = 256
 #: Documents of a batch that must share a shingle for it to be reported as common.
 LEAST_COMMON = 4
 
@@ -47,11 +49,14 @@ def common_shingles(texts: DataFrame, width: int) -> list[tuple[int, int]]:
 
 
 def signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, size of the shingle set, a 128-bit digest of it, and its rarest members, rarest first."""
+    """doc_id, size of the shingle set, a 128-bit digest of it, its rarest members, rarest first, and a sketch.
+
+    The sketch counts the members in each of BUCKETS parts of the hash range.
+    """
     known = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
-    shape = pa.struct([("size", pa.int64()), ("digest", pa.list_(pa.int64())), ("rare", pa.list_(pa.int64()))])
+    shape = pa.struct([("size", pa.int64()), ("digest", pa.list_(pa.int64())), ("rare", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
-    @F.arrow_udf("size long, digest array<long>, rare array<long>")
+    @F.arrow_udf("size long, digest array<long>, rare array<long>, sketch binary")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = Hasher()
         common = np.array(sorted(known.value), np.int64).reshape(-1, 2)
@@ -66,7 +71,11 @@ def signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 size = len(members)
                 first = np.argsort(seen, kind="stable")[: size - -(-percent * size // 100) + 1 if size else 0]
                 digest = [int(members.sum()), int((members * (members >> np.uint64(7))).sum())]
-                rows.append({"size": size, "digest": np.array(digest, np.uint64).view(np.int64), "rare": members[first].view(np.int64)})
+                sketch = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=BUCKETS).astype(np.int32)
+                rows.append({
+                    "size": size, "digest": np.array(digest, np.uint64).view(np.int64),
+                    "rare": members[first].view(np.int64), "sketch": sketch.tobytes(),
+                })
             yield pa.array(rows, shape)
 
     return texts.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
@@ -81,8 +90,19 @@ def may_match(percent: int) -> Column:
     return (100 + percent) * shared >= percent * (F.col("a.size") + F.col("b.size"))
 
 
-def matching(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs a, b of documents whose shingle sets are similar enough, by their whole texts."""
+def matching(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs a, b of documents whose shingle sets are similar enough.
+
+    Sets can't share more members in any part of the hash range than the smaller
+    one has there.  Only pairs that pass by this bound are compared by their
+    whole texts.
+    """
+
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.int32).reshape(-1, BUCKETS) for x in (left, right))
+        most = np.minimum(a, b).sum(1, dtype=np.int64)
+        return pa.array((100 + percent) * most >= percent * (a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)))
 
     @F.arrow_udf("boolean")
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -98,6 +118,8 @@ def matching(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 out.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(out, pa.bool_())
 
+    a, b = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    pairs = stored(pairs.join(a, "a").join(b, "b").where(possible("sketch_a", "sketch_b")).select("a", "b"), "possible_pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     wanted = stored(texts.join(ids, "doc_id").select("doc_id", "text"), "compared_texts")
     a, b = wanted.toDF("a", "text_a"), wanted.toDF("b", "text_b")
@@ -115,7 +137,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     texts = documents.select("doc_id", "text")
     signed = stored(signatures(texts, width, percent), "signatures")
     same = stored(
-        signed.where("size > 0").groupBy("digest", "size").agg(F.min(F.struct("doc_id", "rare")).alias("first"), F.count("*").alias("copies")),
+        signed.where("size > 0").groupBy("digest", "size").agg(F.min(F.struct("doc_id", "rare")).alias("first")),
         "distinct_sets",
     )
     # Sets with the same rarest members and size are searched for as one group.
@@ -132,7 +154,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     across = found.join(names.toDF("g", "x"), "g").join(names.toDF("h", "y"), "h").select("x", "y")
     within = members.join(groups.where("n > 1").select("group", "first"), "group").where("doc_id > first").select("first", "doc_id")
     pairs = stored(across.union(within).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "first_pairs")
-    links = stored(matching(pairs, texts, width, percent), "first_links")
+    links = stored(matching(pairs, texts, signed, width, percent), "first_links")
 
     # What is still apart, against each other.
     parts = members.select("doc_id", "group").join(connected_components(links).toDF("doc_id", "part"), "doc_id", "left")
@@ -145,11 +167,11 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     place = stored(place.join(open_lists, "list"), "open_entries")
     apart = (F.col("a.list") == F.col("b.list")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.doc_id") < F.col("b.doc_id"))
     rest = place.alias("a").join(place.alias("b"), apart & may_match(percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-    more = matching(stored(rest.distinct().join(pairs, ["a", "b"], "left_anti"), "other_pairs"), texts, width, percent)
+    more = matching(stored(rest.distinct().join(pairs, ["a", "b"], "left_anti"), "other_pairs"), texts, signed, width, percent)
 
     parts = connected_components(links.union(more)).toDF("first", "part")
     sets = same.select("digest", "size", F.col("first.doc_id").alias("first")).join(parts, "first", "left")
-    return signed.drop("rare").join(sets, ["digest", "size"], "left").select(
+    return signed.select("doc_id", "digest", "size").join(sets, ["digest", "size"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("part", "first", "doc_id").alias("component_id")
     )
 
