@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from consentlake.llm.shingles import Hasher
 from consentlake.llm.staging import stored
@@ -31,9 +32,10 @@ ANCHOR = 16
 #: Strings looked at together; longer texts are read in parts of this size.
 PART = 1 << 20
 #: Bytes of text in one index.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 20
 
-PIECE = "anchor: long, content: long, at: long, start: long, size: int"
+PIECE = T.StructType().add("anchor", "long").add("content", "long").add("at", "long").add("start", "long").add("size", "integer")
+LEFT = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
 
 def pieces_of(data: np.ndarray, hasher: Hasher) -> np.ndarray:
@@ -60,10 +62,10 @@ def pieces_of(data: np.ndarray, hasher: Hasher) -> np.ndarray:
     return np.concatenate(out)
 
 
-@F.arrow_udf(f"array<struct<{PIECE}>>")
+@F.arrow_udf(T.ArrayType(PIECE))
 def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hasher = Hasher()
-    names, kinds = ["anchor", "content", "at", "start", "size"], [pa.int64()] * 4 + [pa.int32()]
+    names, kinds = PIECE.names, [pa.int64()] * 4 + [pa.int32()]
     for texts in batches:
         found = [pieces_of(np.frombuffer((text.as_py() or "").encode(), np.uint8), hasher) for text in texts]
         table = np.concatenate([*found, np.empty((0, 5), np.int64)])
@@ -108,18 +110,26 @@ def packed(text: np.ndarray) -> np.ndarray:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in their order, by sorting on twice as many bytes each time."""
-    n, key, width = len(text), packed(text), 8
+    """Starts of all suffixes in their order.
+
+    They are sorted by their first eight bytes; those that are still equal are
+    sorted again by twice as many, and so on.
+    """
+    n, width, key = len(text), 8, packed(text)
+    order = np.argsort(key)
+    rank, slots, keys = np.empty(n, np.uint64), np.arange(n), key[order]
     while True:
-        order = np.argsort(key)
-        ranks = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
-        if ranks[-1] == n - 1:
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        rank[order[slots]] = np.maximum.accumulate(np.where(new, slots, 0))
+        equal = ~(new & np.append(new[1:], True))
+        slots = slots[equal]
+        if not len(slots):
             return order
-        rank = np.empty(n, np.uint64)
-        rank[order] = ranks
-        later = np.zeros(n, np.uint64)  # 0 is past the end
-        later[: max(n - width, 0)] = rank[width:] + np.uint64(1)
-        key, width = rank << np.uint64(32) | later, 2 * width
+        open_ = order[slots]
+        later = np.where(open_ + width < n, rank[np.minimum(open_ + width, n - 1)] + np.uint64(1), np.uint64(0))  # 0 is past the end
+        keys = rank[open_] << np.uint64(32) | later
+        by_key = np.argsort(keys)
+        order[slots], keys, width = open_[by_key], keys[by_key], 2 * width
 
 
 def shared_bytes(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -176,7 +186,7 @@ def compare_pieces(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The bytes of a text at each of the given places."""
     for texts, places in batches:
@@ -187,7 +197,7 @@ def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.list_(pa.binary()))
 
 
-@F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+@F.arrow_udf(LEFT)
 def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """A text without the given spans, and what was removed."""
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
