@@ -31,7 +31,7 @@ def holds_objects(line: Column | str) -> Column:
     # Objects side by side get a comma between them; within strings that harms nothing, as no value is read here.
     parted = F.regexp_replace(line, r"\}[ \t\r\n]*\{", "},{")
     objects = F.from_json(F.concat(F.lit("["), parted, F.lit("]")), "array<map<string,string>>", STRICT)
-    return F.coalesce(objects.getItem(0).isNotNull() & ends_object(line), F.lit(False))
+    return F.coalesce(F.get(objects, F.lit(0)).isNotNull() & ends_object(line), F.lit(False))
 
 
 def ends_object(line: Column) -> Column:
@@ -44,10 +44,10 @@ def single_object(objects: Column, line: Column) -> Column:
     ok = (
         objects.isNotNull()
         & (F.size(objects) == 1)
-        & objects.getItem(0).isNotNull()
+        & F.get(objects, F.lit(0)).isNotNull()
         & ends_object(line)
     )
-    return F.when(ok, objects.getItem(0))
+    return F.when(ok, F.get(objects, F.lit(0)))
 
 
 def json_kind(value: Column) -> Column:

@@ -120,8 +120,8 @@ def incremental_machine_learning_curated(
         write_batch_partition(new_phones, phones_seen, batch_id)
         old_steps = read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA, before=batch_id)
         old_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, before=batch_id)
-        stored_steps = spark.read.schema(schemas.STEP_TRAINER_SCHEMA).parquet(f"{steps_seen}/batch_id={batch_id}")
-        stored_phones = spark.read.schema(_PHONE_SCHEMA).parquet(f"{phones_seen}/batch_id={batch_id}")
+        stored_steps = read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA, only=batch_id)
+        stored_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, only=batch_id)
         delta = _align_on_serial_and_time(stored_steps, old_phones.unionByName(stored_phones)).unionByName(
             _align_on_serial_and_time(old_steps, stored_phones)
         )

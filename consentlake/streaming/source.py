@@ -75,8 +75,10 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
-    """Rows written by :func:`write_batch_partition`, optionally only of earlier batches."""
+def read_batches(
+    spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None, only: int | None = None
+) -> DataFrame:
+    """Rows written by :func:`write_batch_partition`, optionally only of earlier batches or of one."""
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if not path_exists(spark, path):
@@ -85,6 +87,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, bef
     df = spark.read.schema(with_batch).parquet(path)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
+    if only is not None:
+        df = df.where(F.col("batch_id") == only)
     return df.drop("batch_id")
 
 
