@@ -73,7 +73,10 @@ def infer_json_schema(spark: SparkSession, path: str) -> DataFrame:
     """
     from consentlake.sources.landing_lines import infer_landing_schema
 
-    inferred = infer_landing_schema(read_landing_files(spark, path, "folder"))
+    # Line numbers play no part here, so large files are read in splits.
+    lines = spark.read.text(path).select(
+        F.lit("folder").alias("source"), F.lit("").alias("file_name"), F.lit(0).alias("line_no"), F.col("value").alias("line"))
+    inferred = infer_landing_schema(lines)
     return inferred.select("column_name", "data_type", "line_count")
 
 

@@ -17,7 +17,8 @@ def spread(df: DataFrame) -> DataFrame:
     Used before work that costs far more per row than reading it (JSON
     validation, iterative model fits): input stored as a few large files is
     round-robin redistributed first, while input already split into many
-    partitions is left as it is.
+    partitions is left as it is.  Meant for rows as they are read: counting
+    the partitions of a shuffle would run it.
     """
     if df.isStreaming:
         return df
@@ -31,8 +32,8 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     Iterative algorithms read their input many times; reading a stored copy
     avoids recomputing its plan each time and survives lost executors.
     """
-    spread(df).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    write_parquet(df, path)
+    return spread(df.sparkSession.read.parquet(path))
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -139,6 +140,8 @@ def register_external_table(
     properties: Mapping[str, str] | None = None,
     comment: str | None = None,
     database: str | None = None,
+    options: Mapping[str, str] | None = None,
+    partitioned_by: Iterable[str] = (),
 ) -> str:
     """Name existing files as a catalog table, replacing an earlier registration.
 
@@ -152,7 +155,11 @@ def register_external_table(
         cols = "(" + ", ".join(
             f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields
         ) + ")"
-    sql = f"CREATE TABLE {qualified} {cols} USING {fmt} LOCATION {_literal(path)}"
+    sql = f"CREATE TABLE {qualified} {cols} USING {fmt}"
+    if options:
+        sql += " OPTIONS (" + ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in options.items()) + ")"
+    keys = ", ".join(_quote(k) for k in partitioned_by)
+    sql += (f" PARTITIONED BY ({keys})" if keys else "") + f" LOCATION {_literal(path)}"
     if comment:
         sql += f" COMMENT {_literal(comment)}"
     if properties:

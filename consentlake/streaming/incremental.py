@@ -4,8 +4,8 @@
   against a fixed customer table and appended through Spark's exactly-once
   Parquet file sink;
 * the training table is extended by joining each micro-batch's new device
-  and phone readings with everything seen before (and with each other), so
-  it never has to be rebuilt;
+  and phone readings with earlier ones of the same weeks (and with each
+  other), so it is never rebuilt and a micro-batch never reads all history;
 * the trusted customer table takes new registration records by recomputing
   only its winners against the new records and swapping in a new version
   when anything changed.
@@ -17,6 +17,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from consentlake import schemas
 from consentlake.plans.zones import (
@@ -42,6 +43,8 @@ from consentlake.streaming.source import (
     path_exists,
     read_batches,
     run_available,
+    weeks_of,
+    with_week,
     write_batch_partition,
 )
 from consentlake.workspace import job_folder, new_run_id
@@ -88,55 +91,63 @@ def incremental_machine_learning_curated(
     curated: DataFrame,
     root: str,
 ) -> DataFrame:
-    """Extend the training table as device and phone files land.
-
-    Keeps two tables of everything seen -- device readings and owned phone
-    readings -- partitioned by micro-batch.  Batch ``b`` adds
-    new devices x (phones before ``b`` + new phones) and devices before ``b``
-    x new phones; all joins are equi-joins on (serial, time).
-    """
+    """Extend the training table over the given readings as device and phone files land."""
     owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners")
-    steps_seen, phones_seen, out = f"{root}/seen_steps", f"{root}/seen_phones", f"{root}/machine_learning_curated"
-    step_cols = schemas.STEP_TRAINER_TRUSTED_COLUMNS
-    if not path_exists(spark, f"{out}/batch_id=-1"):
-        write_batch_partition(step_trainer_landing.select(*step_cols), steps_seen, -1)
-        write_batch_partition(owned_phone_readings(trusted_readings, owners), phones_seen, -1)
-        seed = _align_on_serial_and_time(
-            read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA),
-            read_batches(spark, phones_seen, _PHONE_SCHEMA),
-        )
-        write_batch_partition(seed, out, -1)
-
-    trusted_emails = owners.select("email")
+    if not path_exists(spark, f"{root}/machine_learning_curated/batch_id=-1"):
+        steps = step_trainer_trusted(step_trainer_landing, owners, "left_semi")
+        _add_readings(spark, steps, owned_phone_readings(trusted_readings, owners), root, -1)
+    return align_landing_stream(spark, lines_path, owners, root)
+
 
+def align_landing_stream(spark: SparkSession, lines_path: str, owners: DataFrame, root: str) -> DataFrame:
+    """Training rows from newly landed device and phone files, appended below ``root``.
+
+    ``owners`` are the (serialNumber, email) of curated customers.  Readings of
+    other people and devices are left out before anything is stored.
+    """
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_steps = L.parse_step_trainer_json(batch).select(*step_cols)
-        new_phones = owned_phone_readings(
-            accelerometer_trusted(L.parse_accelerometer_json(batch).drop("file_name", "line_no"), trusted_emails),
-            owners,
-        )
-        write_batch_partition(new_steps, steps_seen, batch_id)
-        write_batch_partition(new_phones, phones_seen, batch_id)
-        old_steps = read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA, before=batch_id)
-        old_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, before=batch_id)
-        stored_steps = read_batches(spark, steps_seen, schemas.STEP_TRAINER_SCHEMA, only=batch_id)
-        stored_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, only=batch_id)
-        delta = _align_on_serial_and_time(stored_steps, old_phones.unionByName(stored_phones)).unionByName(
-            _align_on_serial_and_time(old_steps, stored_phones)
-        )
-        write_batch_partition(delta, out, batch_id)
-        batch.unpersist()
+        steps = step_trainer_trusted(L.parse_step_trainer_json(batch), owners, "left_semi")
+        phones = owned_phone_readings(L.parse_accelerometer_json(batch), owners)
+        _add_readings(spark, steps, phones, root, batch_id)
 
     run_available(line_stream(spark, lines_path).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
     # The training table by name: every micro-batch's rows, without the batch bookkeeping column.
+    out = f"{root}/machine_learning_curated"
+    if not path_exists(spark, out):
+        write_batch_partition(spark.createDataFrame([], schemas.MACHINE_LEARNING_CURATED), out, -1)
     drop_relation(spark, "machine_learning_curated")
+    register_external_table(
+        spark, "machine_learning_batches", _with_batch(schemas.MACHINE_LEARNING_CURATED), out, "parquet", partitioned_by=["batch_id"])
     columns = ", ".join(f"`{c}`" for c in schemas.MACHINE_LEARNING_CURATED_COLUMNS)
-    spark.sql(f"CREATE VIEW machine_learning_curated AS SELECT {columns} FROM parquet.`{out}`")
+    spark.sql(f"CREATE VIEW machine_learning_curated AS SELECT {columns} FROM machine_learning_batches")
     return read_batches(spark, out, schemas.MACHINE_LEARNING_CURATED)
 
 
-_PHONE_SCHEMA = "owner_serial string, accelerometer_timeStamp bigint, accelerometer_user string, x double, y double, z double"
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+
+_STEP_SCHEMA = "sensorReadingTime bigint, serialNumber string, distanceFromObject int, week int"
+_PHONE_SCHEMA = (
+    "owner_serial string, accelerometer_timeStamp bigint, accelerometer_user string, x double, y double, z double, week int")
+
+
+def _add_readings(spark: SparkSession, steps: DataFrame, phones: DataFrame, root: str, batch_id: int) -> None:
+    """Store one batch of readings and the training rows that it completes.
+
+    New devices meet new and earlier phones, and earlier devices meet new
+    phones; of the earlier readings only the weeks of the new ones are read.
+    """
+    steps_seen, phones_seen = f"{root}/seen_steps", f"{root}/seen_phones"
+    write_batch_partition(with_week(steps, "sensorReadingTime"), steps_seen, batch_id)
+    write_batch_partition(with_week(phones, "accelerometer_timeStamp"), phones_seen, batch_id)
+    new_steps = read_batches(spark, steps_seen, _STEP_SCHEMA, only=batch_id)
+    new_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, only=batch_id)
+    old_steps = read_batches(spark, steps_seen, _STEP_SCHEMA, before=batch_id, weeks=weeks_of(new_phones))
+    old_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, before=batch_id, weeks=weeks_of(new_steps))
+    added = _align_on_serial_and_time(new_steps, old_phones.unionByName(new_phones)).unionByName(
+        _align_on_serial_and_time(old_steps, new_phones))
+    write_batch_partition(added, f"{root}/machine_learning_curated", batch_id)
 
 
 def upsert_customer_trusted(spark: SparkSession, existing: DataFrame, new_records: DataFrame, root: str) -> DataFrame:

@@ -5,13 +5,15 @@ as ever-growing aggregation state.  Each micro-batch is reduced to mergeable
 partial results -- sums, counts, minima, maxima, or gap-free partial sessions
 -- written into its own ``batch_id`` partition (replaced on replay), and the
 report merges the partials.  A late reading simply adds to an old window.
-Row-level results use Spark's own stateful operators: ``dropDuplicates`` for
-distinct readings and a stream-stream join for alignment, appended through
-the exactly-once Parquet file sink.
+Row-level results compare each micro-batch with the stored rows of the same
+weeks, so no operator keeps the whole stream as its state.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +23,16 @@ from consentlake.operators.relational import gate_by_key
 from consentlake.operators.sessions import merge_intervals, sessions
 from consentlake.plans.zones import customer_trusted, zones_from
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, register_external_table, table_path, write_parquet
+from consentlake.sources.tables import read_landing_table, table_path, write_parquet
+from consentlake.streaming.incremental import align_landing_stream
 from consentlake.streaming.source import (
     DEFAULT_FILES_PER_TRIGGER,
     foreach_batch,
     line_stream,
     read_batches,
     run_available,
+    weeks_of,
+    with_week,
     write_batch_partition,
 )
 from consentlake.workspace import job_folder, new_run_id
@@ -68,7 +73,7 @@ def stream_readings_per_minute(
     emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/minute_partials"
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         rows = _trusted_readings(batch, emails)
         part = rows.groupBy("user", (F.floor(F.col("timestamp") / MINUTE_MS) * MINUTE_MS).alias("start_ms")).agg(
             F.count("*").alias("readings"),
@@ -76,7 +81,7 @@ def stream_readings_per_minute(
         )
         write_batch_partition(part, partials, batch_id)
 
-    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
     merged = read_batches(spark, partials, _MINUTE_PARTIALS).groupBy("user", "start_ms").agg(
         F.sum("readings").alias("readings"),
         *[F.try_divide(F.sum(f"sum_{a}"), F.sum(f"n_{a}")).alias(f"avg_{a}") for a in "xyz"],
@@ -104,52 +109,63 @@ def stream_user_sessions(
     emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/session_partials"
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         rows = _trusted_readings(batch, emails)
         write_batch_partition(sessions(rows, "user", "timestamp", SESSION_GAP_MS), partials, batch_id)
 
-    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
     parts = read_batches(spark, partials, T._parse_datatype_string(_SESSION_PARTIALS))
     return merge_intervals(parts, "user", "session_start", "session_end", "readings", SESSION_GAP_MS).select(
         "user", "session_start", "session_end", F.col("readings").cast("bigint").alias("readings"))
 
 
-def stream_dedup_readings(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
-    """Each distinct reading once, across files, repeats and replayed files."""
-    rows = L.parse_accelerometer_json(line_stream(spark, lines_path)).where(
-        F.col("user").isNotNull() & F.col("timestamp").isNotNull()
-    ).select(*schemas.ACCELEROMETER_TRUSTED_COLUMNS)
-    distinct = rows.dropDuplicates(schemas.ACCELEROMETER_TRUSTED_COLUMNS)
-    sink = f"{root}/distinct_readings"
-    run_available(distinct.writeStream.format("parquet").outputMode("append"), f"{root}/_checkpoint", sink)
-    return spark.read.parquet(sink)
+_DISTINCT = "timestamp bigint, user string, x double, y double, z double, week int"
+
+
+def stream_dedup_readings(
+    spark: SparkSession, lines_path: str, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Each distinct reading once, across files, repeats and replayed files.
+
+    A micro-batch is compared with the stored readings of its own weeks, so no
+    stream state grows with the stream.
+    """
+    sink, columns = f"{root}/distinct_readings", schemas.ACCELEROMETER_TRUSTED_COLUMNS
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = L.parse_accelerometer_json(batch).where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
+        new = with_week(rows.select(*columns).distinct(), "timestamp")
+        seen = read_batches(spark, sink, _DISTINCT, before=batch_id, weeks=weeks_of(new)).alias("seen")
+        same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in columns])
+        write_batch_partition(new.alias("new").join(seen, same, "left_anti"), sink, batch_id)
+
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
+    return read_batches(spark, sink, _DISTINCT).select(*columns)
 
 
 def stream_sensor_alignment(spark: SparkSession, lines_path: str, curated: DataFrame, root: str) -> DataFrame:
     """Streamed device readings joined to streamed phone readings of the device's curated owner at equal time."""
-    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners").where(
-        F.col("serialNumber").isNotNull() & F.col("email").isNotNull()
-    ).select(F.col("serialNumber").alias("__serial"), F.col("email").alias("__owner"))
-    steps = L.parse_step_trainer_json(line_stream(spark, lines_path)).drop("file_name", "line_no")
-    steps = steps.join(owners, F.col("serialNumber") == F.col("__serial")).drop("__serial")
-    phones = L.parse_accelerometer_json(line_stream(spark, lines_path)).select(
-        F.col("user").alias("accelerometer_user"), F.col("timestamp").alias("accelerometer_timeStamp"), "x", "y", "z")
-    aligned = steps.join(
-        phones,
-        (F.col("__owner") == F.col("accelerometer_user")) & (F.col("sensorReadingTime") == F.col("accelerometer_timeStamp")),
-        "inner",
-    ).select(
-        "sensorReadingTime", F.col("serialNumber").alias("step_trainer_serialNumber"), "distanceFromObject",
-        "accelerometer_timeStamp", "accelerometer_user", "x", "y", "z",
-    )
-    sink = f"{root}/machine_learning_curated"
-    run_available(aligned.writeStream.format("parquet").outputMode("append"), f"{root}/_checkpoint", sink)
-    register_external_table(spark, "machine_learning_curated", schemas.MACHINE_LEARNING_CURATED, sink, "parquet")
-    return spark.read.parquet(sink)
+    owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners")
+    return align_landing_stream(spark, lines_path, owners, root)
 
 
-_LATE = "file_name string, line_no int, user string, timestamp bigint, watermark bigint"
-_HIGH = "high bigint"
+_READINGS = "file_name string, line_no int, user string, timestamp bigint"
+_FILES = "file_name string, arrived_at timestamp, high bigint"
+
+
+def file_watermarks(files: DataFrame, delay_ms: int) -> DataFrame:
+    """Per landing file, the greatest reading time of all files that arrived before it, less ``delay_ms``.
+
+    Files are ordered within their day of arrival; only one row per day is
+    ever ordered as a whole.
+    """
+    files = files.withColumn("day", F.to_date("arrived_at"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy("day").agg(F.max("high").alias("day_high"))
+    days = days.select("day", F.max("day_high").over(earlier.orderBy("day")).alias("before_day"))
+    in_day = F.max("high").over(earlier.partitionBy("day").orderBy("arrived_at", "file_name"))
+    return files.withColumn("in_day", in_day).join(days, "day").select(
+        "file_name", (F.greatest("in_day", "before_day") - F.lit(delay_ms)).alias("watermark"))
 
 
 def stream_late_readings(
@@ -161,29 +177,26 @@ def stream_late_readings(
 ) -> DataFrame:
     """Readings below their file's event-time watermark, written to a side table instead of dropped.
 
-    A file's watermark is the greatest reading time of all files processed
-    before it, minus ``delay_ms``.  Within a micro-batch, files are ordered by
-    arrival then name; the greatest time of earlier micro-batches is kept in
-    a small progress table.
+    Each micro-batch adds its readings and one row per landing file to stored
+    tables.  Watermarks follow from the arrival of all files, so the result is
+    the same however files are cut into micro-batches.
     """
-    late_path, high_path = f"{root}/late_readings", f"{root}/high_water"
+    readings_path, files_path = f"{root}/readings", f"{root}/files"
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         rows = L.parse_json_lines(batch, "accelerometer", keep=("file_name", "line_no", "arrived_at"))
-        files = rows.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"), F.max("timestamp").alias("__max"))
-        earlier = read_batches(spark, high_path, T._parse_datatype_string(_HIGH), before=batch_id).agg(F.max("high").alias("high"))
-        prior = earlier.first()["high"]
-        order = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.max("__max").over(order)
-        high = F.greatest(before, F.lit(prior).cast("bigint")) if prior is not None else before
-        files = files.select("file_name", (high - F.lit(delay_ms)).alias("watermark"))
-        late = rows.join(files, "file_name").where(F.col("timestamp") < F.col("watermark")).select(
-            "file_name", "line_no", "user", "timestamp", "watermark")
-        write_batch_partition(late, late_path, batch_id)
-        write_batch_partition(rows.agg(F.max("timestamp").alias("high")), high_path, batch_id)
-
-    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
-    return read_batches(spark, late_path, T._parse_datatype_string(_LATE))
+        files = rows.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"), F.max("timestamp").alias("high"))
+        write_batch_partition(files, files_path, batch_id)
+        dated = rows.where(F.col("timestamp").isNotNull())
+        write_batch_partition(dated.select("file_name", "line_no", "user", "timestamp"), readings_path, batch_id)
+
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
+    # A landing file may have come in several micro-batches.
+    files = read_batches(spark, files_path, _FILES).groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.max("high").alias("high"))
+    late = read_batches(spark, readings_path, _READINGS).join(file_watermarks(files, delay_ms), "file_name").where(
+        F.col("timestamp") < F.col("watermark"))
+    return _fixed(spark, late, f"{root}/late_readings/{new_run_id()}")
 
 
 _SLIDING_PARTIALS = T.StructType([
@@ -205,7 +218,7 @@ def stream_device_distance_sliding(
     serials = _fixed(spark, curated.select("serialNumber"), f"{root}/fixed/{new_run_id()}/serials")
     partials = f"{root}/sliding_partials"
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         rows = L.parse_step_trainer_json(batch).where(F.col("sensorReadingTime").isNotNull())
         rows = gate_by_key(rows, serials, "serialNumber", "serialNumber")
         first = F.floor(F.col("sensorReadingTime") / SLIDE_MS) * SLIDE_MS
@@ -219,7 +232,7 @@ def stream_device_distance_sliding(
         )
         write_batch_partition(part, partials, batch_id)
 
-    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(reduce)), f"{root}/_checkpoint")
+    run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
     merged = read_batches(spark, partials, _SLIDING_PARTIALS).groupBy("serialNumber", "start_ms").agg(
         F.sum("readings").cast("bigint").alias("readings"),
         F.sum("valid_readings").cast("bigint").alias("valid_readings"),

@@ -64,21 +64,52 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
         raise error
 
 
+WEEK_MS = 604_800_000
+# The end of the year 2099; readings dated later, or before 1970, share week -1.
+DATED_UNTIL_MS = 4_102_444_800_000
+
+
+def with_week(df: DataFrame, time: str) -> DataFrame:
+    """Adds the week since 1970 of an epoch-millisecond column, by which history is stored.
+
+    Times outside 1970 to 2099, and NULL, share the number -1, so wrong clocks
+    can never make more than 6,784 weeks.
+    """
+    known = F.col(time).between(0, DATED_UNTIL_MS - 1)
+    return df.withColumn("week", F.when(known, F.floor(F.col(time) / WEEK_MS)).otherwise(-1).cast("int"))
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own partition, replacing a replayed batch."""
+    """Write one micro-batch's rows into its own partition, replacing a replayed batch.
+
+    Rows with a ``week`` are stored by week below that, in files of even size.
+    """
+    keys = ["batch_id"]
+    if "week" in df.columns:
+        keys, df = ["batch_id", "week"], df.hint("rebalance", "week")
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
+def weeks_of(df: DataFrame) -> list[int]:
+    """The weeks that a micro-batch touches: a short list, see :func:`with_week`."""
+    return [r["week"] for r in df.select("week").distinct().collect()]
+
+
 def read_batches(
-    spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None, only: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    before: int | None = None,
+    only: int | None = None,
+    weeks: list[int] | None = None,
 ) -> DataFrame:
-    """Rows written by :func:`write_batch_partition`, optionally only of earlier batches or of one."""
+    """Rows written by :func:`write_batch_partition`, optionally only of earlier batches, of one, or of some weeks."""
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if not path_exists(spark, path):
@@ -89,6 +120,8 @@ def read_batches(
         df = df.where(F.col("batch_id") < before)
     if only is not None:
         df = df.where(F.col("batch_id") == only)
+    if weeks is not None:
+        df = df.where(F.col("week").isin(weeks))
     return df.drop("batch_id")
 
 

@@ -39,7 +39,7 @@ def input_key(*paths: str) -> str:
 
 # Bumped whenever the layout of stored state changes, so a new release never
 # resumes from state an older one wrote.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

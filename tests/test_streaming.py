@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +210,34 @@ def test_streamed_training_rows_are_registered(spark, folder):
     m = I.incremental_machine_learning_curated_job(spark, folder).count()
     assert spark.table("machine_learning_curated").columns == schemas.MACHINE_LEARNING_CURATED_COLUMNS
     assert spark.table("machine_learning_curated").count() == m
+
+
+def _landing_file(spark, folder, name, arrived, readings):
+    rows = [("accelerometer", name, arrived, i + 1, '{"user":"%s","timestamp":%d,"x":1.0,"y":null,"z":2.0}' % r)
+            for i, r in enumerate(readings)]
+    spark.createDataFrame(rows, schemas.LANDING_LINES).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 1000])
+def test_late_readings_do_not_depend_on_micro_batches(spark, files_per_trigger):
+    """Made-up files: one lies in two parts, and the first to arrive is delivered last."""
+    landing, minute = _fresh("late"), 60_000
+    day = [datetime(2024, 1, d, 12) for d in (1, 2, 3)]
+    _landing_file(spark, landing, "b", day[1], [("u", 100 * minute)])
+    _landing_file(spark, landing, "c", day[2], [("u", 95 * minute), ("v", 80 * minute)])
+    _landing_file(spark, landing, "b", day[1], [("w", 130 * minute), ("w", 10 * minute)])
+    _landing_file(spark, landing, "a", day[0], [("u", 50 * minute)])
+    got = S.stream_late_readings(spark, landing, _fresh("state"), files_per_trigger=files_per_trigger).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("b", 2, "w", 10 * minute, 40 * minute), ("c", 1, "u", 95 * minute, 120 * minute), ("c", 2, "v", 80 * minute, 120 * minute)]
+
+
+def test_distinct_readings_over_restarts(spark):
+    """Repeats in later files are dropped, also with NULL axes and times no calendar has."""
+    landing, root = _fresh("repeats"), _fresh("state")
+    first = [("u", 5), ("u", 5), ("v", 2**62)]
+    _landing_file(spark, landing, "a", datetime(2024, 1, 1), first)
+    assert S.stream_dedup_readings(spark, landing, root).count() == 2
+    _landing_file(spark, landing, "b", datetime(2024, 1, 2), first + [("u", 700_000_000)])
+    got = S.stream_dedup_readings(spark, landing, root).collect()
+    assert sorted((r["user"], r["timestamp"]) for r in got) == [("u", 5), ("u", 700_000_000), ("v", 2**62)]
