@@ -31,9 +31,9 @@ from consentlake.operators.relational import (
 )
 from consentlake.sources.tables import (
     read_landing_table,
+    read_table,
     read_with_schema,
-    register_external_table,
-    write_parquet,
+    write_and_register,
 )
 from consentlake.workspace import job_folder as job_folder_of, new_run_id, run_folder
 
@@ -217,10 +217,7 @@ def zones_from(spark: SparkSession, tables_dir: str) -> Zones:
 
 
 def _write_zone(spark: SparkSession, df: DataFrame, name: str, root: str, database: str | None) -> DataFrame:
-    path = f"{root}/{name}"
-    write_parquet(df, path)
-    register_external_table(spark, name, df.schema, path, "parquet", database=database)
-    return spark.table(f"`{database}`.`{name}`" if database else f"`{name}`")
+    return write_and_register(df, spark, name, f"{root}/{name}", database)
 
 
 def build_lakehouse_tables(
@@ -239,14 +236,27 @@ def build_lakehouse_tables(
     back by name for the jobs after it, so no job recomputes another's plan.
     The training table's phone input is schema-checked before use.
     """
+    return build_zones_of(
+        spark, customer_trusted(customer_landing), accelerometer_landing, step_trainer_landing, output_root, database)
+
+
+def build_zones_of(
+    spark: SparkSession,
+    people: DataFrame,
+    accelerometer_landing: DataFrame,
+    step_trainer_landing: DataFrame,
+    output_root: str,
+    database: str | None = None,
+) -> dict[str, DataFrame]:
+    """As :func:`build_lakehouse_tables`, for trusted customers that are already known."""
     root = f"{output_root.rstrip('/')}/{new_run_id()}"
     hot_users = heavy_keys(accelerometer_landing, "user")
     hot_serials = heavy_keys(step_trainer_landing, "serialNumber")
 
     def by_name(name: str) -> DataFrame:
-        return spark.table(f"`{database}`.`{name}`" if database else f"`{name}`")
+        return read_table(spark, name, database)
 
-    _write_zone(spark, customer_trusted(customer_landing), "customer_trusted", root, database)
+    _write_zone(spark, people, "customer_trusted", root, database)
     _write_zone(spark, accelerometer_trusted(accelerometer_landing, by_name("customer_trusted"), hot_users),
                 "accelerometer_trusted", root, database)
     _write_zone(spark, customers_curated(by_name("customer_trusted"), by_name("accelerometer_trusted")),
