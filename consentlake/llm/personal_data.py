@@ -1,7 +1,7 @@
 """Finds personal data in texts, and the words that would still give it away once it is masked.
 
 Addresses and numbers are found by their form.  For other words the corpus
-decides: a word that nearly always stands beside one and the same address or
+decides: a word that nearly always stands in one text with the same address or
 number reveals it.  How much it reveals is the pointwise mutual information of
 the two, as a share of all the information in the protected value; words beyond
 a limit are masked too.  Everything runs as Spark SQL expressions.
@@ -26,9 +26,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}[\p{L}\p{M}]++"
-#: Characters on either side of a protected value in which other words count as standing beside it.
+#: Characters on either side of a protected value that count as its surroundings.
 REACH = 60
-#: Different surroundings in which a word must stand beside a value before it is judged.
+#: Different surroundings of a value with which a word must be found before it is judged.
 LEAST_CONTEXTS = 3
 #: Share of a value's information from which on a word is masked.
 DISCLOSURE = 0.95
@@ -83,32 +83,56 @@ def protected_values(documents: DataFrame) -> DataFrame:
     return out.select("doc_id", "text", "row", F.array_sort(F.concat(*PATTERNS)).alias("found"))
 
 
-def revealing_words(documents: DataFrame, values: DataFrame) -> DataFrame:
-    """Words that give a protected value away: word, value and disclosure from 0 to 1.
+def free_words(text: Column) -> Column:
+    """The different words of a text, without those that are part of an address."""
+    free = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(free, F.lit(WORD), F.lit(0)))
+
+
+def surroundings(values: DataFrame) -> DataFrame:
+    """Each place of a value: doc_id, value, start, a hash of what stands around it, and the words there."""
+    start, end = F.col("hit.span.start"), F.col("hit.span.end")
+    # One character more than counts shows whether the outermost word is whole.
+    left = F.substring("text", F.greatest(start - REACH, F.lit(1)), F.least(start, F.lit(REACH + 1)))
+    right = F.substring("text", end + 1, F.lit(REACH + 1))
+    whole_left = F.when(start > REACH, F.regexp_replace(left, r"^\S*", "")).otherwise(left)
+    whole_right = F.when(F.length("text") - end > REACH, F.regexp_replace(right, r"\S*$", "")).otherwise(right)
+    hits = values.select("doc_id", "text", F.explode("found").alias("hit"))
+    return hits.select(
+        "doc_id", F.col("hit.value").alias("value"), start.alias("start"), F.xxhash64(left, right).alias("context"),
+        free_words(F.concat_ws(" ", whole_left, whole_right)).alias("beside"),
+    )
+
 
-    A word that stands beside a value in fewer than LEAST_CONTEXTS different
-    surroundings is no evidence; so copies of one document prove nothing.
+def revealing_words(documents: DataFrame, values: DataFrame, least: float) -> DataFrame:
+    """Words that give a protected value away: word, value and disclosure, from ``least`` up.
+
+    Word and value are counted over whole texts, alone as well as together.  A
+    word found with a value in fewer than LEAST_CONTEXTS different surroundings of
+    the value is no evidence; so copies of one document prove nothing.  A document
+    shows one of them to all its words, and each to the words that stand there.
     """
-    near = values.select("doc_id", "text", F.explode("found").alias("hit")).select(
-        "doc_id", F.col("hit.value").alias("value"),
-        F.substring("text", F.greatest(F.col("hit.span.start") - REACH + 1, F.lit(1)), F.least(F.col("hit.span.start"), F.lit(REACH))).alias("left"),
-        F.substring("text", F.col("hit.span.end") + 1, F.lit(REACH)).alias("right"),
-    )
-    words = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", F.regexp_replace("left", r"^\S*", ""), F.regexp_replace("right", r"\S*$", "")), F.lit(WORD), F.lit(0)))
-    beside = near.select("doc_id", "value", F.xxhash64("left", "right").alias("context"), F.explode(words).alias("word"))
-    contexts = beside.select("value", "word", "context").distinct().groupBy("value", "word").count().where(F.col("count") >= LEAST_CONTEXTS)
-    together = beside.select("value", "word", "doc_id").distinct().groupBy("value", "word").agg(F.count("*").alias("together"))
-    suspects = stored(contexts.drop("count").join(together, ["value", "word"]), "suspect_words")
-    if suspects.isEmpty():
-        return suspects.select("word", "value", F.lit(0.0).alias("disclosure"))
-    everywhere = documents.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
-    spread = everywhere.join(suspects.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("with_word"))
-    holders = values.select("doc_id", F.explode(F.array_distinct("found.value")).alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
+    hits = stored(surroundings(values), "value_surroundings")
+    several = hits.select("value", "context").distinct().groupBy("value").count().where(F.col("count") >= LEAST_CONTEXTS)
+    holders = hits.join(several.select("value"), "value").groupBy("doc_id", "value").agg(F.min_by("context", "start").alias("context"))
+    holders = stored(holders, "value_holders")
+    spread = stored(holders.groupBy("value").agg(F.count("*").alias("with_value")), "shared_values")
+    most = spread.agg(F.max("with_value")).first()[0]
+    if most is None:
+        return spread.select(F.lit("").alias("word"), "value", F.lit(0.0).alias("disclosure"))
     total = documents.count()
-    information = F.log(F.lit(total) / F.col("with_value"))
+    information = lambda n: F.log(F.lit(total) / n)
+    # A word says no more about a value than about itself, so one much more common than all values reveals none.
+    known = documents.select(F.explode(free_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    known = stored(known.where(information(F.col("with_word")) >= least * information(F.lit(most)) - 1e-9), "rare_words")
+    words = values.join(holders.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode(free_words(F.col("text"))).alias("word"))
+    within = words.join(known.select("word"), "word").join(holders, "doc_id").select("word", "value", "context", F.lit(1).alias("n"))
+    beside = hits.select(F.explode("beside").alias("word"), "value", "context", F.lit(0).alias("n"))
+    seen = within.union(beside).groupBy("word", "value", "context").agg(F.sum("n").alias("n"))
+    together = seen.groupBy("word", "value").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
     mutual = F.log(F.col("together") * total / (F.col("with_word") * F.col("with_value")))
-    disclosure = F.when(information > 0, mutual / information).otherwise(0.0)
-    return suspects.join(spread, "word").join(holders, "value").select("word", "value", disclosure.alias("disclosure"))
+    disclosure = F.when(information(F.col("with_value")) > 0, mutual / information(F.col("with_value"))).otherwise(0.0)
+    return together.join(known, "word").join(spread, "value").select("word", "value", disclosure.alias("disclosure")).where(F.col("disclosure") >= least)
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -121,7 +145,7 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     """
     values = protected_values(documents)
     small = stored(values.where(F.size("found") > 0).drop("row"), "protected_values")
-    revealing = stored(revealing_words(documents, small).where(F.col("disclosure") >= disclosure).select("word").distinct(), "revealing_words")
+    revealing = stored(revealing_words(documents, small, disclosure).select("word").distinct(), "revealing_words")
     if revealing.isEmpty():
         return values.withColumn("terms", F.expr(f"cast(array() as array<struct<span: {SPAN}, value: string>>)"))
     words = documents.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))

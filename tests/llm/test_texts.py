@@ -94,6 +94,19 @@ def test_words_beside_one_value_only_are_masked(spark):
     assert texts[0] == "note a from [TERM] at [EMAIL] today" and texts[100] == "note from somebody at home today"
 
 
+def test_names_anywhere_in_the_texts_of_a_value_are_masked(spark):
+    # Made-up people: first and last word of a text, sometimes or always far from the address, and three copies of one text.
+    far = "plain words stand here " * 10
+    rows = [(i, f"Zebediah {'abcdefgh'[i]} zeb@mail.example Quux") for i in range(3)]
+    rows += [(10 + i, f"Zebediah {far} {'abcdefgh'[i]} zeb@mail.example {far} Quux") for i in range(2)]
+    rows += [(20 + i, f"Wilhelmine {far} {'abcdefgh'[i]} mina@mail.example") for i in range(4)]
+    rows += [(30 + i, f"Copied {far} copy@mail.example") for i in range(3)]
+    rows += [(100 + i, far) for i in range(10000)]
+    found = personal_data.find_personal_data(frame(spark, rows, "doc_id long, text string")).where("doc_id < 100").collect()
+    terms = {row.doc_id: [x.value for x in row.terms] for row in found}
+    assert terms == {i: ["Zebediah", "Quux"] for i in (0, 1, 2, 10, 11)} | {i: ["Wilhelmine"] for i in range(20, 24)} | {i: [] for i in range(30, 33)}
+
+
 def test_quality_measures_and_verdicts(spark):
     text = "a b c d e f g h\nx # y\n a b c d e f g h\nx # y\n\n"
     assert quality_rules.measure(text) == (22, 22, 2, 1, 22, 4)
