@@ -31,7 +31,7 @@ LENGTH = 100
 ANCHOR = 16
 #: Strings looked at together; longer texts are read in parts of this size.
 PART = 1 << 20
-#: Bytes of text in one index.
+#: Bytes of text in one index, and most bytes that a single anchor may bring into it.
 INDEX_BYTES = 1 << 20
 
 PIECE = T.StructType().add("anchor", "long").add("content", "long").add("at", "long").add("start", "long").add("size", "integer")
@@ -186,6 +186,33 @@ def compare_pieces(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def string_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A hash of each string of LENGTH bytes in a piece, from left to right."""
+    hasher = Hasher()
+    for batch in batches:
+        rows = []
+        for piece in batch:
+            data = np.frombuffer(piece.as_py(), np.uint8)
+            starts = np.arange(len(data) - LENGTH + 1)
+            rows.append(hasher.parts(hasher.sums(data), starts, starts + LENGTH).view(np.int64))
+        yield pa.array(rows, pa.list_(pa.int64()))
+
+
+def repeated_strings(strings: DataFrame) -> DataFrame:
+    """What compare_pieces finds, without an index: each string of LENGTH bytes is looked up by its hash.
+
+    This takes more rows, but no task has to hold all pieces of an anchor.
+    """
+    hashed = strings.select("anchor", "doc_id", "start", F.posexplode(string_hashes("string")).alias("i", "hash"))
+    place = F.struct("doc_id", (F.col("start") + F.col("i")).alias("place"))
+    first = hashed.groupBy("anchor", "hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = hashed.join(stored(first, "repeated_strings"), ["anchor", "hash"]).where(place > F.col("first"))
+    # All strings of a piece hold its anchor, so they overlap: the outermost ones bound what they cover.
+    covered = again.groupBy("doc_id", "start").agg(F.min("i").alias("left"), F.max("i").alias("right"))
+    return covered.select("doc_id", (F.col("start") + F.col("left")).alias("start"), (F.col("start") + F.col("right") + LENGTH).alias("end"))
+
+
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The bytes of a text at each of the given places."""
@@ -233,9 +260,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     wanted = open_pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "start", "size")).alias("places"))
     read = documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "places", cut_out("text", "places").alias("strings"))
     strings = stored(read.select("doc_id", F.explode(F.arrays_zip("places", "strings")).alias("x")).select("doc_id", "x.places.*", F.col("x.strings").alias("string")), "pieces")
-    batches = (strings.agg(F.sum("size")).first()[0] or 0) // INDEX_BYTES + 1
-    grouped = strings.drop("size").groupBy(F.pmod("anchor", F.lit(batches)).alias("batch"))
+    # An anchor with more text than one index should hold is left to hashes.
+    large = stored(strings.groupBy("anchor").agg(F.sum("size").alias("n")).where(F.col("n") > INDEX_BYTES).select("anchor"), "large_anchors")
+    indexed = strings.join(large, "anchor", "left_anti")
+    batches = (indexed.agg(F.sum("size")).first()[0] or 0) // INDEX_BYTES + 1
+    grouped = indexed.drop("size").groupBy(F.pmod("anchor", F.lit(batches)).alias("batch"))
     parts = grouped.applyInPandas(compare_pieces, "doc_id long, start long, end long")
+    if not large.isEmpty():
+        parts = parts.union(repeated_strings(strings.join(large, "anchor")))
     return parts.union(copies.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
 
 

@@ -74,6 +74,24 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.remove_repeats(left.drop("deduplicated").limit(0)).count() == 0
 
 
+def test_pieces_of_a_very_common_anchor_are_not_indexed_together(spark, monkeypatch):
+    draw, limit, compare = random.Random(8), 3000, repeated_passages.compare_pieces
+
+    def bounded(rows):
+        assert rows["string"].map(len).groupby(rows["anchor"]).sum().max() <= limit
+        return compare(rows)
+
+    common = "this line stands in every text of the table, "
+    tails = ["".join(draw.choices("abcdefgh ", k=90)) for _ in range(40)]
+    rows = [(i, draw.choice(tails)[draw.randrange(60) :] + common + draw.choice(tails)) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {row.doc_id: row.deduplicated for row in repeated_passages.remove_repeats(documents).collect()}
+    monkeypatch.setattr(repeated_passages, "INDEX_BYTES", limit)
+    monkeypatch.setattr(repeated_passages, "compare_pieces", bounded)
+    assert {row.doc_id: row.deduplicated for row in repeated_passages.remove_repeats(documents).collect()} == whole
+    assert sum(row.n_removed for row in whole.values()) > 0
+
+
 def test_archives_give_every_record_back(spark):
     # A payload that holds what looks like records of its own.
     inner = "a" * 90 + "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n" + "b" * 50
