@@ -6,7 +6,8 @@ the BPE encoding.  So an encoder need not merge at all: it reads bytes from left
 to right and, at each one, finds the only token that can end there.  Which tokens
 can is decided by the token starts that are still open, never further back than
 the longest token; the set of those starts is the state of a deterministic
-transducer, whose transitions are worked out when first needed.
+transducer, whose transitions are worked out when first needed.  As soon as all
+open starts agree on the tokens before them, those come out.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from consentlake.sources.tables import table_path
 #: How a text is cut into pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Transitions, and encodings of pieces, that a task remembers before it starts afresh.
-MEMORY = 500_000
+#: Entries that a task's transducer may hold before it starts afresh (about 100 bytes each), and pieces that are remembered.
+MEMORY, PIECES = 400_000, 50_000
+#: Bytes read between two looks at which tokens are settled; longer pieces aren't remembered.
+LOOK = 64
 #: Later than every merge.
 NEVER = 1 << 31
 
@@ -53,20 +56,24 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.children: dict[int, int] = {}
         self.token_at: dict[int, int] = {}
+        self.depth = array("i", [0])
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
+                if node == len(self.depth):
+                    self.depth.append(depth)
             self.token_at[node] = rank
         self.inner = {key >> 8 for key in self.children}
-        self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.forget()
 
     def forget(self) -> None:
+        """Drops all that was learnt from texts."""
+        self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
+        self.pairs: dict[int, bool] = {}
         self.states = [(0, NEVER)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.moves: dict[int, int] = {}
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts that the last merge within a token joins."""
@@ -102,9 +109,9 @@ class Transducer:
         """
         if left == NEVER:
             return True
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
-            known = self.pairs[left, right] = not any(
+            known = self.pairs[left << 32 | right] = not any(
                 (rank := self.ranks.get(a + b)) is not None and rank < a_end and rank <= b_end
                 for a, a_made, a_end in self.edge(left, -1)
                 for b, b_made, b_end in self.edge(right, 0)
@@ -112,8 +119,8 @@ class Transducer:
             )
         return known
 
-    def move(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after a byte, and the token that ends there if a token does."""
+    def move(self, state: int, byte: int) -> int:
+        """The state after a byte; the last entry of its list is the token that ends there, or None."""
         starts, opened, closed = self.states[state], [], None
         for at in range(0, len(starts), 2):
             node = self.children.get(starts[at] << 8 | byte)
@@ -127,27 +134,40 @@ class Transducer:
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-        self.moves[state << 8 | byte] = number, closed
-        return number, closed
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of a piece.
+        self.moves[state << 8 | byte] = number
+        return number
 
-        Tokens are settled once every open start agrees on them, at the latest
-        when the piece ends; they are then read off backwards.
-        """
-        state, moves, ends, out = 0, self.moves, [], []
-        for byte in piece:
-            state, closed = moves.get(state << 8 | byte) or self.move(state, byte)
-            ends.append(closed)
-        at = len(ends)
+    def read_off(self, ends: list[int], at: int) -> list[int]:
+        """The tokens of the first ``at`` bytes, given the token that ends at each byte."""
+        out = []
         while at:
             out.append(ends[at - 1])
             at -= len(self.tokens[ends[at - 1]])
-        out.reverse()
-        if len(moves) > MEMORY:
+        return out[::-1]
+
+    def settled(self, ends: list[int], state: int) -> int:
+        """How many bytes from the start are followed by the same tokens wherever the current one began."""
+        starts = {len(ends) - self.depth[node] for node in self.states[state][::2]}
+        while len(starts) > 1:
+            last = max(starts)
+            starts.remove(last)
+            starts.add(last - len(self.tokens[ends[last - 1]]))
+        return starts.pop()
+
+    def encode(self, piece: bytes) -> Iterator[int]:
+        """The tokens of a piece, each once no later byte can change it."""
+        state, ends = 0, []
+        for at in range(0, len(piece), LOOK):
+            for byte in piece[at : at + LOOK]:
+                state = self.moves.get(state << 8 | byte) or self.move(state, byte)
+                ends.append(self.states[state][-1])
+            if at + LOOK < len(piece):
+                known = self.settled(ends, state)
+                yield from self.read_off(ends, known)
+                del ends[:known]
+        yield from self.read_off(ends, len(ends))
+        if len(self.moves) + len(self.pairs) + len(self.edges) > MEMORY:
             self.forget()
-        return out
 
 
 class Pieces(dict):
@@ -157,12 +177,21 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MEMORY:
-            self.clear()
-        found = self[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+        found = array("i", self.transducer.encode(piece.encode())).tobytes()
+        if len(piece) <= LOOK:
+            if len(self) >= PIECES:
+                self.clear()
+            self[piece] = found
         return found
 
 
+def small(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that few long texts are held in several forms at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def encoder(vocabulary):
     """Arrow function from texts to lists of token ids.
 
@@ -176,7 +205,7 @@ def encoder(vocabulary):
         if "pieces" not in shared:
             shared["pieces"] = Pieces(Transducer(shared["ranks"]))
         pieces = shared["pieces"]
-        for texts in batches:
+        for texts in small(batches):
             rows = [b"".join(map(pieces.__getitem__, split(text.as_py() or ""))) for text in texts]
             ends = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
@@ -201,7 +230,7 @@ def decoder(vocabulary, chunk: int = 4096):
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in vocabulary.value["ranks"].items()}
-        for lists in batches:
+        for lists in small(batches):
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             yield pa.array([
                 "".join(decode_stream(

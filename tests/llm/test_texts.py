@@ -36,7 +36,16 @@ def test_encoding_equals_tiktoken(vocabulary):
     pieces = [b"".join(draw.choices(tokens, k=3)) for _ in range(3000)]
     pieces += [bytes(draw.choices(b"aeinrst -=\xc3\xa9", k=draw.randint(1, 30))) for _ in range(3000)]
     pieces += [b"ha" * 3000, b"-" * 3000, "🎉".encode() * 100]
-    assert all(coder.encode(piece) == known._core_bpe.encode_single_piece(piece) for piece in pieces)
+    assert all(list(coder.encode(piece)) == known._core_bpe.encode_single_piece(piece) for piece in pieces)
+
+
+def test_whole_texts_equal_tiktoken(spark, vocabulary):
+    known = tiktoken.Encoding("known", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(vocabulary), special_tokens={})
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(["the ", "'ll", "é", "ß🎉", "\n\n", "12", "-", " ", "Word", "ha"], k=draw.randint(0, 400))) for _ in range(1300)]
+    texts += [*ODD, "ha" * 5000]
+    rows = byte_bpe.encode_documents(frame(spark, list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    assert {row.doc_id: row.token_ids for row in rows} == {i: known.encode_ordinary(text or "") for i, text in enumerate(texts)}
 
 
 def test_encoding_and_decoding_round_trip(spark, vocabulary):
