@@ -6,7 +6,7 @@ are written to shared storage, so a lost executor costs one stage at most.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake.llm import byte_bpe, decontamination, language_cnn, personal_data, similar_documents
@@ -15,27 +15,42 @@ from consentlake.sources.tables import table_path
 
 #: Documents whose language is less certain than this are rejected.
 LEAST_CERTAIN = 0.5
+#: Words in a row of a benchmark item that give a document away; an item of fewer words never does.
+PASSAGE = 6
+
+
+def whole(docs: DataFrame) -> Column:
+    """All columns in one, so that those a stage adds can't clash with them."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters or clear language; fills in the language where none is given."""
+    """Drops documents without letters or clear language; fills in the language where none is given.
+
+    If no document has a language there is nothing to learn from, and all with letters stay.
+    """
     network = language_cnn.fit_network(language_cnn.training_sample(docs))
-    found = docs.select(*docs.columns, language_cnn.language_of(network, spark).alias("_found"))
-    clear = found.where((F.col("_found.lang") != language_cnn.UNDETERMINED) & (F.col("_found.score") >= LEAST_CERTAIN))
-    return clear.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(whole(docs), language_cnn.language_of(network, spark).alias("found"))
+    clear = found.where((F.col("found.lang") != language_cnn.UNDETERMINED) & (F.col("found.score") >= LEAST_CERTAIN))
+    return clear.select(*[
+        F.coalesce("row.lang", "found.lang").alias(name) if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns
+    ])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = similar_documents.similar_groups(docs).where("doc_id = component_id").select("doc_id")
+    """Keeps the document with the smallest id of each group of near copies; drops documents without id."""
+    kept = similar_documents.similar_groups(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id")
     return docs.join(stored(kept, "kept"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten or more words in a row of a benchmark item."""
-    found = decontamination.benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), "_overlap")
-    passage = F.exists("_overlap.words", lambda x: x["end"] - x["start"] >= decontamination.WINDOW)
-    return found.where(~passage).select(docs.columns)
+    """Drops documents that hold ten words in a row of a benchmark item, or a whole shorter item of at least PASSAGE words."""
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    found = decontamination.benchmark_overlap(docs.select(whole(docs), "text"), benchmark, "overlap")
+    passage = F.exists("overlap.words", lambda x: x["end"] - x["start"] >= PASSAGE)
+    return found.where(~passage).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
