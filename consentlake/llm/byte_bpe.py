@@ -30,7 +30,7 @@ from consentlake.sources.tables import table_path
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Entries that a task's transducer may hold before it starts afresh (about 100 bytes each), and pieces that are remembered.
-MEMORY, PIECES = 400_000, 50_000
+MEMORY, PIECES = 800_000, 200_000
 #: Bytes read between two looks at which tokens are settled; longer pieces aren't remembered.
 LOOK = 64
 #: Later than every merge.
@@ -156,11 +156,11 @@ class Transducer:
 
     def encode(self, piece: bytes) -> Iterator[int]:
         """The tokens of a piece, each once no later byte can change it."""
-        state, ends = 0, []
+        state, ends, moves, states = 0, [], self.moves, self.states
         for at in range(0, len(piece), LOOK):
             for byte in piece[at : at + LOOK]:
-                state = self.moves.get(state << 8 | byte) or self.move(state, byte)
-                ends.append(self.states[state][-1])
+                state = moves.get(state << 8 | byte) or self.move(state, byte)
+                ends.append(states[state][-1])
             if at + LOOK < len(piece):
                 known = self.settled(ends, state)
                 yield from self.read_off(ends, known)
@@ -192,27 +192,6 @@ def small(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
             yield batch.slice(at, rows)
 
 
-def encoder(vocabulary):
-    """Arrow function from texts to lists of token ids.
-
-    ``vocabulary`` is a broadcast dict holding the ranks.  A worker process keeps
-    its copy from task to task, so the transducer stays in it with all it has learnt.
-    """
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shared, split = vocabulary.value, regex.compile(SPLIT).findall
-        if "pieces" not in shared:
-            shared["pieces"] = Pieces(Transducer(shared["ranks"]))
-        pieces = shared["pieces"]
-        for texts in small(batches):
-            rows = [b"".join(map(pieces.__getitem__, split(text.as_py() or ""))) for text in texts]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-
-    return encode
-
-
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
     """Text as soon as it is complete: a character whose bytes are split between chunks waits for its last one.
 
@@ -224,23 +203,50 @@ def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-def decoder(vocabulary, chunk: int = 4096):
-    """Arrow function from lists of token ids to texts, decoded ``chunk`` tokens at a time."""
+#: Tokens decoded at a time.
+CHUNK = 4096
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in vocabulary.value["ranks"].items()}
-        for lists in small(batches):
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            yield pa.array([
-                "".join(decode_stream(
-                    b"".join(map(tokens.__getitem__, ids[at : min(at + chunk, end)].tolist()))
-                    for at in range(start, end, chunk)
-                ))
-                for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())
-            ], pa.string())
 
-    return decode
+def coder(vocabulary, encodes: bool, decodes: bool):
+    """Arrow function from texts to token ids, from token ids to texts, or from texts to both.
+
+    ``vocabulary`` is a broadcast dict holding the ranks.  A worker process keeps
+    its copy from task to task, so the transducer stays in it with all it has learnt.
+    """
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        shared, split = vocabulary.value, regex.compile(SPLIT).findall
+        if "pieces" not in shared:
+            shared["pieces"] = Pieces(Transducer(shared["ranks"]))
+        pieces = shared["pieces"]
+        rows = [b"".join(map(pieces.__getitem__, split(text.as_py() or ""))) for text in texts]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        shared = vocabulary.value
+        if "tokens" not in shared:
+            shared["tokens"] = {rank: token for token, rank in shared["ranks"].items()}
+        tokens, ids, ends = shared["tokens"], lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array([
+            "".join(decode_stream(
+                b"".join(map(tokens.__getitem__, ids[at : min(at + CHUNK, end)].tolist())) for at in range(start, end, CHUNK)
+            ))
+            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())
+        ], pa.string())
+
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small(batches):
+            ids = encode(batch) if encodes else batch
+            if not decodes:
+                yield ids
+            elif not encodes:
+                yield decode(ids)
+            else:
+                yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
+
+    kind = "struct<ids: array<int>, text: string>" if encodes and decodes else "array<int>" if encodes else "string"
+    return F.arrow_udf(code, kind)
 
 
 def encode_documents(documents: DataFrame, vocabulary: str, name: str = "token_ids") -> DataFrame:
@@ -250,20 +256,27 @@ def encode_documents(documents: DataFrame, vocabulary: str, name: str = "token_i
     (under 1 MB) are broadcast.
     """
     ranks = documents.sparkSession.sparkContext.broadcast({"ranks": read_ranks(vocabulary)})
-    return documents.withColumn(name, encoder(ranks)(F.col("text")))
+    return documents.withColumn(name, coder(ranks, True, False)(F.col("text")))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Adds the text that the token ids in ``ids`` stand for as the column ``name``."""
     ranks = encoded.sparkSession.sparkContext.broadcast({"ranks": read_ranks(vocabulary)})
-    return encoded.withColumn(name, decoder(ranks)(F.col(f"`{ids}`")))
+    return encoded.withColumn(name, coder(ranks, False, True)(F.col(f"`{ids}`")))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
+    """Adds the token ids of ``text`` and the text decoded from them, in one pass."""
+    ranks = documents.sparkSession.sparkContext.broadcast({"ranks": read_ranks(vocabulary)})
+    both = documents.select(F.struct(*[F.col(f"`{x}`") for x in documents.columns]).alias("row"), coder(ranks, True, True)(F.col("text")).alias("coded"))
+    return both.select("row.*", F.col("coded.ids").alias(ids), F.col("coded.text").alias(name))
 
 
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number and digest of its token ids, and digest of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     documents = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    both = decode_documents(encode_documents(documents, vocabulary).drop("text"), vocabulary)
+    both = encode_and_decode(documents, vocabulary)
     return both.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

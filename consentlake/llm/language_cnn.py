@@ -185,6 +185,8 @@ def language_of(network: Network | None, spark: SparkSession) -> Column:
     if network is None:
         return nothing
     lettered = F.col("text").rlike(r"\p{L}")
+    # A condition on the result must not make Spark run the network twice.
+    predict = predict.asNondeterministic()
     # Texts without letters go through as a blank, so that no branch of the condition is skipped or run twice.
     return F.when(F.coalesce(lettered, F.lit(False)), predict(F.when(lettered, F.col("text")).otherwise(" "))).otherwise(nothing)
 
