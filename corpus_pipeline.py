@@ -64,7 +64,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
-    both = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, vocabulary), vocabulary)
+    both = byte_bpe.encode_and_decode(docs, vocabulary)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return both.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes"))
 
