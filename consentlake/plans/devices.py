@@ -101,12 +101,15 @@ def schema_drift_by_version(lines: DataFrame, staging: str) -> DataFrame:
     parsed = records(spread(lines)).select("source", single_object(parse_objects("line"), F.col("line")).alias("o"))
     version = F.coalesce(*[
         F.when(F.col("source") == source, _string(F.try_element_at("o", F.lit(key)))) for source, key in VERSION_KEYS.items()])
-    entries = F.transform(F.map_entries("o"), lambda e: F.struct(e["key"].alias("key"), _kind(e["value"]).alias("kind")))
+    # A key written twice in one line counts its line once.
+    entries = F.transform(F.map_entries("o"), lambda e, i: F.struct(
+        e["key"].alias("key"), _kind(e["value"]).alias("kind"),
+        (F.array_position(F.map_keys("o"), e["key"]) == i + 1).alias("first")))
     # One entry without a key stands for the line itself.
-    keys = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("kind"))), entries)
+    keys = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("kind"), F.lit(True).alias("first"))), entries)
     counts = parsed.where(F.col("o").isNotNull()).select("source", version.alias("version"), F.explode(keys).alias("e")).groupBy(
         "source", "version", F.col("e.key").alias("key_name")
-    ).agg(F.count("*").alias("lines"), F.sort_array(F.collect_set("e.kind")).alias("value_kinds"))
+    ).agg(F.count_if("e.first").alias("lines"), F.sort_array(F.collect_set("e.kind")).alias("value_kinds"))
     write_parquet(counts, staging)
     counts = spark.read.parquet(staging)
     versions = counts.where("key_name IS NULL").select("source", "version", F.col("lines").alias("version_lines"))

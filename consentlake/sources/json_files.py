@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consentlake import schemas
+from consentlake.functions.json_values import STRICT
 
 
 def scan_json(
@@ -17,7 +18,7 @@ def scan_json(
     Keys bind to columns by exact name; a mistyped field reads as NULL in
     PERMISSIVE mode and fails the job in FAILFAST mode.
     """
-    return spark.read.schema(schema).option("mode", mode).json(path)
+    return spark.read.schema(schema).options(mode=mode, **STRICT).json(path)
 
 
 def scan_customer_landing(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:

@@ -324,13 +324,20 @@ def duplicate_landing_files(lines: DataFrame) -> DataFrame:
 
 
 def landing_view_sql(lines_path: str, source: str) -> str:
-    """SQL of a view reading one source of a stored lines table as its typed table."""
+    """SQL of a view reading one source of a stored lines table as its typed table.
+
+    Reads each line as :func:`parse_json_lines` does.
+    """
     schema = _source_schema(source)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     cols = ", ".join(f"r.`{f.name}`" for f in schema.fields)
     path = lines_path.replace("`", "``")
+    strict = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in STRICT.items()) + ")"
+    parted = r"regexp_replace(line, r'\}[ \t\r\n]*\{', '},{')"
+    objects = f"from_json(concat('[', {parted}, ']'), 'array<map<string,string>>', {strict})"
+    whole = rf"get({objects}, 0) IS NOT NULL AND line RLIKE r'\}}[ \t\r\n]*\z'"
     return (
-        f"SELECT {cols} FROM (SELECT from_json(line, '{ddl}') AS r "
+        f"SELECT {cols} FROM (SELECT CASE WHEN {whole} THEN from_json(line, '{ddl}', {strict}) END AS r "
         f"FROM parquet.`{path}` WHERE source = '{source}' AND NOT line RLIKE '^\\\\s*$')"
     )
 

@@ -14,13 +14,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consentlake import schemas
 from consentlake.operators.relational import gate_by_key
 from consentlake.operators.sessions import merge_intervals, sessions
+from consentlake.plans.consent import CALENDAR
 from consentlake.plans.zones import customer_trusted, zones_from
 from consentlake.sources import landing_lines as L
 from consentlake.sources.tables import read_landing_table, table_path, write_parquet
@@ -44,6 +45,11 @@ SESSION_GAP_MS = 30_000
 WATERMARK_DELAY_MS = 600_000
 
 
+def _dated(ms: str) -> Column:
+    """Epoch milliseconds, or NULL for times outside the years 1 to 9999, which no window can show."""
+    return F.when(F.col(ms).between(*CALENDAR), F.col(ms))
+
+
 def _fixed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     # Each run stores its own copy under a fresh folder (see new_run_id).
     write_parquet(df, path)
@@ -69,20 +75,23 @@ def stream_readings_per_minute(
     root: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Per trusted user and one-minute window: readings and mean axes, late rows included."""
+    """Per trusted user and one-minute window: readings and mean axes, late rows included.
+
+    Readings dated outside the years 1 to 9999 share one row with a NULL window.
+    """
     emails = _fixed(spark, trusted_emails.select("email"), f"{root}/fixed/{new_run_id()}/emails")
     partials = f"{root}/minute_partials"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = _trusted_readings(batch, emails)
-        part = rows.groupBy("user", (F.floor(F.col("timestamp") / MINUTE_MS) * MINUTE_MS).alias("start_ms")).agg(
+        part = rows.groupBy("user", (F.floor(_dated("timestamp") / MINUTE_MS) * MINUTE_MS).alias("start_ms")).agg(
             F.count("*").alias("readings"),
             *[e for a in "xyz" for e in (F.sum(a).alias(f"sum_{a}"), F.count(a).alias(f"n_{a}"))],
         )
         write_batch_partition(part, partials, batch_id)
 
     run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
-    merged = read_batches(spark, partials, _MINUTE_PARTIALS).groupBy("user", "start_ms").agg(
+    merged = read_batches(spark, partials, _MINUTE_PARTIALS).groupBy("user", _dated("start_ms").alias("start_ms")).agg(
         F.sum("readings").alias("readings"),
         *[F.try_divide(F.sum(f"sum_{a}"), F.sum(f"n_{a}")).alias(f"avg_{a}") for a in "xyz"],
     )
@@ -214,15 +223,18 @@ def stream_device_distance_sliding(
     root: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Per curated device, ten-minute windows sliding every five minutes: readings and distance statistics."""
+    """Per curated device, ten-minute windows sliding every five minutes: readings and distance statistics.
+
+    Readings dated outside the years 1 to 9999 share one row with a NULL window.
+    """
     serials = _fixed(spark, curated.select("serialNumber"), f"{root}/fixed/{new_run_id()}/serials")
     partials = f"{root}/sliding_partials"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = L.parse_step_trainer_json(batch).where(F.col("sensorReadingTime").isNotNull())
         rows = gate_by_key(rows, serials, "serialNumber", "serialNumber")
-        first = F.floor(F.col("sensorReadingTime") / SLIDE_MS) * SLIDE_MS
-        rows = rows.withColumn("start_ms", F.explode(F.array(first - F.lit(WINDOW_MS - SLIDE_MS), first)))
+        first = F.floor(_dated("sensorReadingTime") / SLIDE_MS) * SLIDE_MS
+        rows = rows.withColumn("start_ms", F.explode(F.array_distinct(F.array(first - F.lit(WINDOW_MS - SLIDE_MS), first))))
         d = F.col("distanceFromObject")
         valid = F.when(d >= 0, d)
         part = rows.groupBy("serialNumber", "start_ms").agg(
@@ -233,7 +245,7 @@ def stream_device_distance_sliding(
         write_batch_partition(part, partials, batch_id)
 
     run_available(line_stream(spark, lines_path, files_per_trigger).writeStream.foreachBatch(foreach_batch(add)), f"{root}/_checkpoint")
-    merged = read_batches(spark, partials, _SLIDING_PARTIALS).groupBy("serialNumber", "start_ms").agg(
+    merged = read_batches(spark, partials, _SLIDING_PARTIALS).groupBy("serialNumber", _dated("start_ms").alias("start_ms")).agg(
         F.sum("readings").cast("bigint").alias("readings"),
         F.sum("valid_readings").cast("bigint").alias("valid_readings"),
         F.try_divide(F.sum("sum_distance").cast("double"), F.sum("valid_readings")).alias("avg_distance"),

@@ -48,10 +48,18 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    """Equal but for numbers that rounding put on two sides of a border."""
+    return len(a) == len(b) and all(
+        x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-8, abs_tol=1.1e-6))
+        for x, y in zip(a, b))
+
+
 def assert_same_bag(spark_df, duck_rows, columns=None):
     got = bag(spark_rows(spark_df))
     want = bag(duck_rows)
-    if got != want:
+    lost, new = (sorted(x.elements(), key=repr) for x in (want - got, got - want))
+    if len(lost) != len(new) or not all(map(_close, lost, new)):
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
         raise AssertionError(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.functions.columns import epoch_ms_to_date
+from consentlake.plans.devices import schema_drift_by_version
 from consentlake.plans.models import _moments, _solve, FIT_SCHEMA
 from consentlake.sources import landing_lines as L
+from consentlake.streaming import reports
 from consentlake.streaming.incremental import current_customer_trusted, incremental_machine_learning_curated
 from consentlake.workspace import run_folder
 
@@ -43,6 +45,34 @@ def test_only_whole_json_objects_are_read(lines):
     assert parsed == {i: values for i, (values, _) in enumerate(LINES.values())}
 
 
+def test_named_tables_read_lines_alike(spark, lines):
+    path = run_folder(spark, "test-named-lines")
+    lines.write.parquet(path)
+    named = spark.sql(L.landing_view_sql(path, "accelerometer"))
+    parsed = L.parse_accelerometer_json(lines).drop("file_name", "line_no")
+    assert sorted(map(repr, map(tuple, named.collect()))) == sorted(map(repr, map(tuple, parsed.collect())))
+
+
+def test_repeated_key_counts_its_line_once(spark, lines):
+    twice = lines.limit(1).withColumn("line", F.lit('{"user":"a","user":"b"}'))
+    rows = schema_drift_by_version(twice, run_folder(spark, "test-drift")).collect()
+    assert all(r.lines == r.version_lines == 1 and r.share == 1.0 for r in rows)
+
+
+def test_far_off_times_get_no_window(spark):
+    # Made-up readings, one of them dated far beyond any calendar.
+    rows = [("accelerometer", "f", 1, '{"user":"a","timestamp":%d,"x":1,"y":1,"z":1}'), ("step_trainer", "g", 1, '{"serialNumber":"s","sensorReadingTime":%d,"distanceFromObject":2}')]
+    rows = [(s, f, n + i, line % t) for s, f, n, line in rows for i, t in enumerate((9 * 10**18, 600_000))]
+    folder = run_folder(spark, "test-far-off")
+    spark.createDataFrame(rows, "source string, file_name string, line_no int, line string").withColumn(
+        "arrived_at", F.lit("2023-01-01").cast("timestamp")).select(schemas.LANDING_LINES.fieldNames()).write.parquet(f"{folder}/lines")
+    keys = spark.createDataFrame([("a", "s")], "email string, serialNumber string")
+    minutes = reports.stream_readings_per_minute(spark, f"{folder}/lines", keys, f"{folder}/minutes").collect()
+    assert sorted((r.window_start is None, r.readings) for r in minutes) == [(False, 1), (True, 1)]
+    sliding = reports.stream_device_distance_sliding(spark, f"{folder}/lines", keys, f"{folder}/sliding").collect()
+    assert sorted((r.window_start is None, r.readings) for r in sliding) == [(False, 1), (False, 1), (True, 1)]
+
+
 def test_bad_lines_and_their_reasons(lines):
     found = {row.line_no: row.reason for row in L.quarantine_bad_lines(lines).collect()}
     assert found == {i: reason for i, (_, reason) in enumerate(LINES.values()) if reason}
