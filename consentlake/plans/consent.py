@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consentlake.functions.columns import epoch_ms_to_date
-from consentlake.operators.relational import gate_by_user
 from consentlake.operators.skew import heavy_keys, salted_join
 from consentlake.plans.checks import consent_revocations
-from consentlake.plans.zones import (
-    Zones,
-    accelerometer_trusted,
-    build_lakehouse_tables,
-    build_zones_of,
-    customer_trusted,
-    landing_tables,
-    row_counts,
-    zones_from,
-)
+from consentlake.plans.zone_changes import ZoneTable, backfill_readings, build_zones, purge_people
+from consentlake.plans.zones import Zones, accelerometer_trusted, customer_trusted, landing_tables, zones_from
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, register_external_table, write_parquet
+from consentlake.sources.tables import read_landing_table, write_parquet
 from consentlake.workspace import run_folder
 
 CONSENT = "shareWithResearchAsOfDate"
@@ -61,35 +52,6 @@ def consent_age_at_reading(z: Zones) -> DataFrame:
     ).select("user", "day", "consent_date", F.date_diff("day", given).alias("age_days"), "readings", "readings_before")
 
 
-def purge_people(
-    spark: SparkSession, zones: dict[str, DataFrame], step_trainer_landing: DataFrame, emails: DataFrame, output_root: str
-) -> dict[str, DataFrame]:
-    """The five zone tables without the people of ``emails``, in place of the stored ones.
-
-    The purged tables are written to a new folder and take over the registered
-    names; the folder of the old tables is left for its owner to delete.
-    Readings of a shared device stay while another curated owner remains.
-    """
-    people = zones["customer_trusted"].join(emails, "email", "left_anti").select(zones["customer_trusted"].columns)
-    return build_zones_of(spark, people, zones["accelerometer_trusted"], step_trainer_landing, output_root)
-
-
-def backfill_new_consents(
-    spark: SparkSession, known: DataFrame, merged: DataFrame, accelerometer_landing: DataFrame, trusted_path: str
-) -> DataFrame:
-    """Appends to the stored trusted readings all readings of people who are trusted only since the merge.
-
-    Returns the added rows.  With ``merged`` as the known customers nobody is
-    new, so nothing is added again.
-    """
-    emails = merged.select("email").where(F.col("email").isNotNull())
-    new = emails.join(known.select("email"), "email", "left_anti")
-    added = accelerometer_trusted(accelerometer_landing, new, heavy_keys(accelerometer_landing, "user"))
-    write_parquet(added, trusted_path, mode="append")
-    stored = spark.read.schema(added.schema).parquet(trusted_path)
-    return gate_by_user(stored, new).select(added.columns)
-
-
 # -- jobs over a folder of landing tables ------------------------------------------------
 
 
@@ -104,17 +66,13 @@ def consent_age_at_reading_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def purge_revoked_consent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the zone tables, removes who withdrew consent, and compares the row counts."""
+    """Builds the zone tables, removes who withdrew consent from them, and compares the row counts."""
     landing = landing_tables(spark, tables_dir)
     root = run_folder(spark, "purge_revoked_consent", tables_dir)
-    before = build_lakehouse_tables(spark, *landing, output_root=f"{root}/built")
-    counts = f"{root}/rows_before"
-    write_parquet(row_counts(before).withColumnRenamed("row_count", "rows_before"), counts)
-    revoked = f"{root}/revoked"
-    write_parquet(consent_revocations(Zones(*landing)).select("email"), revoked)
-    after = row_counts(purge_people(spark, before, landing[2], spark.read.parquet(revoked), f"{root}/purged"))
-    return spark.read.parquet(counts).join(after.withColumnRenamed("row_count", "rows_after"), "table_name").withColumn(
-        "rows_removed", F.col("rows_before") - F.col("rows_after"))
+    tables = build_zones(spark, landing, root)
+    revoked = consent_revocations(Zones(*landing)).select("email")
+    done = purge_people(tables, landing[1:], revoked, f"{root}/purge")
+    return done.select("table_name", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
 
 
 def backfill_new_consents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,13 +80,8 @@ def backfill_new_consents_job(spark: SparkSession, tables_dir: str) -> DataFrame
     customers, readings, _ = landing_tables(spark, tables_dir)
     records = L.parse_customer_json(read_landing_table(spark, tables_dir, "landing_lines")).select(customers.columns)
     root = run_folder(spark, "backfill_new_consents", tables_dir)
-    known, merged = f"{root}/known_customers", f"{root}/customer_trusted"
-    write_parquet(customer_trusted(customers), known)
-    known = spark.read.parquet(known)
-    write_parquet(customer_trusted(known.unionByName(records)), merged)
-    path = f"{root}/accelerometer_trusted"
-    trusted = accelerometer_trusted(readings, known, heavy_keys(readings, "user"))
-    write_parquet(trusted, path)
-    added = backfill_new_consents(spark, known, spark.read.parquet(merged), readings, path)
-    register_external_table(spark, "accelerometer_trusted", trusted.schema, path)
-    return added
+    write_parquet(customer_trusted(customers), f"{root}/known_customers")
+    known = spark.read.schema(customers.schema).parquet(f"{root}/known_customers")
+    trusted = ZoneTable(spark, "accelerometer_trusted", f"{root}/accelerometer_trusted").create()
+    trusted.prepare(accelerometer_trusted(readings, known, heavy_keys(readings, "user"))).show()
+    return backfill_readings(trusted, known, customer_trusted(known.unionByName(records)), readings)

@@ -2,11 +2,13 @@
 
 Each zone table is partitioned by load and by part, a hash of its key (email or
 serial).  A change writes its rows as a new load.  Only where rows have to go is
-a part rewritten, without them; all other files stay as they are.  The first
-build is a change too: to empty tables.
+a part rewritten, without them; all other files stay as they are.
 
 All files are written before any table name shows them, so a run that fails
 while it computes leaves the tables as they were.
+
+A table's name is a view of its declared columns; load and part are columns of
+the table behind it, ``<name>_parts``.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from consentlake import schemas
 from consentlake.operators.skew import heavy_keys
 from consentlake.plans import zones
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, register_external_table, write_parquet
+from consentlake.sources.tables import drop_relation, read_landing_table, register_external_table, write_parquet
 from consentlake.workspace import new_run_id, run_folder
 
 #: Parts of each zone table: what a removed row makes a change rewrite.
@@ -53,6 +55,12 @@ class ZoneTable:
     location: str
     rewritten: tuple[int, ...] = ()
     loads: tuple[str, ...] = ()
+    #: Folders with rows that the table no longer shows, for the owner of the storage to delete.
+    retired: tuple[str, ...] = ()
+
+    @property
+    def parts_name(self) -> str:
+        return f"{self.name}_parts"
 
     @property
     def columns(self) -> list[str]:
@@ -62,11 +70,14 @@ class ZoneTable:
         """Registers the table without rows."""
         schema = T.StructType([*LAYOUT[self.name][0], T.StructField("load", T.StringType()), T.StructField("part", T.IntegerType())])
         write_parquet(self.spark.createDataFrame([], schema), self.location, ["load", "part"])
-        register_external_table(self.spark, self.name, schema, self.location, partitioned_by=["load", "part"])
+        register_external_table(self.spark, self.parts_name, schema, self.location, partitioned_by=["load", "part"])
+        drop_relation(self.spark, self.name)
+        shown = ", ".join(f"`{c}`" for c in self.columns)
+        self.spark.sql(f"CREATE VIEW `{self.name}` AS SELECT {shown} FROM `{self.parts_name}`")
         return self
 
     def _stored(self, parts: Column) -> DataFrame:
-        return self.spark.table(self.name).where(parts)
+        return self.spark.table(self.parts_name).where(parts)
 
     def _load(self, load: str) -> DataFrame:
         schema = T.StructType([*LAYOUT[self.name][0], T.StructField("part", T.IntegerType())])
@@ -75,7 +86,9 @@ class ZoneTable:
     def _write(self, rows: DataFrame) -> str:
         load = new_run_id()
         part = F.pmod(F.xxhash64(F.col(f"`{LAYOUT[self.name][1]}`")), F.lit(PARTS)).cast("int")
-        write_parquet(rows.select(*self.columns, part.alias("part")), f"{self.location}/load={load}", ["part"])
+        # Brings each part's rows together, so that a load has few files; large parts are split.
+        rows = rows.select(*self.columns, part.alias("part")).hint("rebalance", F.col("part"))
+        write_parquet(rows, f"{self.location}/load={load}", ["part"])
         self.loads += (load,)
         return load
 
@@ -94,9 +107,11 @@ class ZoneTable:
         kept = self._stored(~F.col("part").isin(*self.rewritten)) if self.rewritten else self._stored(F.lit(True))
         return reduce(DataFrame.unionByName, [self._load(x).select(self.columns) for x in self.loads], kept.select(self.columns))
 
-    def prepare(self, fresh: DataFrame, gone: DataFrame) -> ZoneTable:
+    def prepare(self, fresh: DataFrame, gone: DataFrame | None = None) -> ZoneTable:
         """Writes the rows to add, and the parts that lose the rows of the keys ``gone`` without them."""
         self._write(fresh)
+        if gone is None:
+            return self
         self.gone = gone
         stored = self._stored(F.lit(True))
         # At most PARTS numbers.
@@ -119,8 +134,8 @@ class ZoneTable:
             "rows_added", "rows_removed", self.after.agg(F.count("*")).scalar().alias("rows_after"))
 
     def show(self) -> None:
-        """Points the table's name at the prepared files; files no longer shown stay on storage."""
-        old = [r.partition for r in self.spark.sql(f"SHOW PARTITIONS `{self.name}`").collect()]
+        """Points the table at the prepared files; those no longer shown stay on storage, see ``retired``."""
+        old = [r.partition for r in self.spark.sql(f"SHOW PARTITIONS `{self.parts_name}`").collect()]
         specs = [dict(x.split("=", 1) for x in p.split("/")) for p in old]
         drop = [s for s in specs if int(s["part"]) in self.rewritten]
         add = [{"load": x, "part": r.part} for x in self.loads for r in self._load(x).select("part").distinct().collect()]
@@ -129,10 +144,11 @@ class ZoneTable:
             return [f"PARTITION (load='{s['load']}', part={s['part']})" for s in found]
 
         if add:
-            self.spark.sql(f"ALTER TABLE `{self.name}` ADD {' '.join(clauses(add))}")
+            self.spark.sql(f"ALTER TABLE `{self.parts_name}` ADD {' '.join(clauses(add))}")
         if drop:
-            self.spark.sql(f"ALTER TABLE `{self.name}` DROP {', '.join(clauses(drop))}")
-        self.spark.catalog.refreshTable(self.name)
+            self.spark.sql(f"ALTER TABLE `{self.parts_name}` DROP {', '.join(clauses(drop))}")
+        self.spark.catalog.refreshTable(self.parts_name)
+        self.retired += tuple(f"{self.location}/load={s['load']}/part={s['part']}" for s in drop)
         self.rewritten, self.loads = (), ()
 
 
@@ -223,11 +239,43 @@ def take_in_files(
     return done
 
 
+def purge_people(tables: dict[str, ZoneTable], landed: tuple[DataFrame, DataFrame], emails: DataFrame, work: str) -> DataFrame:
+    """Removes the people of ``emails`` (column email) from all zone tables; returns what changed.
+
+    Device readings of a shared serial stay while another curated owner remains,
+    once per owner left.  Only parts that hold affected rows are rewritten.  The
+    old ones stay readable until the owner of the storage deletes the folders in
+    each table's ``retired`` and the folder ``work``.
+    """
+    people = tables["customer_trusted"].before.join(emails.select("email"), "email", "left_anti")
+    return change_zones(tables, people, landed, tuple(df.limit(0) for df in landed), work)
+
+
+def backfill_readings(trusted: ZoneTable, known: DataFrame, merged: DataFrame, accelerometer_landing: DataFrame) -> DataFrame:
+    """Adds all readings of people who are trusted only since the merge to the trusted readings; returns the added rows.
+
+    With ``merged`` as the known customers nobody is new, so nothing is added
+    again.  :func:`change_zones` does the same for all zone tables at once.
+    """
+    new = merged.select("email").dropna().join(known.select("email"), "email", "left_anti")
+    trusted.prepare(zones.accelerometer_trusted(accelerometer_landing, new, heavy_keys(accelerometer_landing, "user")))
+    added = trusted.added
+    trusted.show()
+    return added
+
+
 def build_zones(spark: SparkSession, landing: tuple[DataFrame, DataFrame, DataFrame], root: str) -> dict[str, ZoneTable]:
     """Zone tables that can be changed later, filled from the landing tables."""
     tables = create_zones(spark, f"{root}/zones")
-    nothing = tuple(df.limit(0) for df in landing[1:])
-    change_zones(tables, zones.customer_trusted(landing[0]), nothing, landing[1:], f"{root}/build")
+    customers, phones, curated, steps, training = (tables[name] for name in LAYOUT)
+    hot_users, hot_serials = heavy_keys(landing[1], "user"), heavy_keys(landing[2], "serialNumber")
+    people = customers.prepare(zones.customer_trusted(landing[0])).added
+    readings = phones.prepare(zones.accelerometer_trusted(landing[1], people, hot_users)).added
+    owners = curated.prepare(zones.customers_curated(people, readings)).added
+    steps.prepare(zones.step_trainer_trusted(landing[2], owners, "inner", hot_serials))
+    training.prepare(zones.machine_learning_curated(steps.added, readings, owners, hot_users))
+    for table in tables.values():
+        table.show()
     return tables
 
 

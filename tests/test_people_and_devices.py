@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from consentlake.plans import consent, consent_sql, devices, devices_sql, named_tables, training, training_sql
-from consentlake.plans.zones import accelerometer_trusted, customer_trusted, zones_from
+from consentlake.plans import consent, consent_sql, devices, devices_sql, named_tables, training, training_sql, zone_changes
+from consentlake.plans.zones import accelerometer_trusted, customer_trusted, landing_tables, zones_from
 from consentlake.sources import landing_lines as L
+from consentlake.workspace import run_folder
 from tests.helpers import assert_same_bag, bag, data_dir, duck
 from tests.json_reference import blank, single_object, typed
 
@@ -39,10 +40,21 @@ def test_training_windows(spark, sf):
 
 
 def test_second_purge_removes_nothing(spark):
-    consent.purge_revoked_consent_job(spark, data_dir("sf0.01"))
-    left = {r["email"] for r in spark.table("customer_trusted").collect()}
-    gone = {r["email"] for r in consent.consent_revocations(zones_from(spark, data_dir("sf0.01"))).collect()}
-    assert gone and not gone & left
+    landing = landing_tables(spark, data_dir("sf0.01"))
+    emails = consent.consent_revocations(zones_from(spark, data_dir("sf0.01"))).select("email")
+    root = run_folder(spark, "test-purge")
+    tables = zone_changes.build_zones(spark, landing, root)
+    first = zone_changes.purge_people(tables, landing[1:], emails, f"{root}/first").collect()
+    assert next(r.rows_removed for r in first if r.table_name == "customer_trusted") == emails.count() > 0
+    gone = {r["email"] for r in emails.collect()}
+    for name, key in (("customer_trusted", "email"), ("accelerometer_trusted", "user"), ("customers_curated", "email"),
+                      ("machine_learning_curated", "accelerometer_user")):
+        assert not gone & {r[0] for r in spark.table(name).select(key).collect()}
+    # The replaced files are named for deletion, and no table reads them any more.
+    retired = tables["customer_trusted"].retired
+    assert retired and not any(f"{old}/" in file for old in retired for file in spark.table("customer_trusted").inputFiles())
+    second = zone_changes.purge_people(tables, landing[1:], emails, f"{root}/second").collect()
+    assert all(r.rows_added == r.rows_removed == 0 and r.rows_before == r.rows_after for r in second)
 
 
 @FOLDERS
