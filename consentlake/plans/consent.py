@@ -9,9 +9,16 @@ from consentlake.functions.columns import epoch_ms_to_date
 from consentlake.operators.skew import heavy_keys, salted_join
 from consentlake.plans.checks import consent_revocations
 from consentlake.plans.zone_changes import ZoneTable, backfill_readings, build_zones, purge_people
-from consentlake.plans.zones import Zones, accelerometer_trusted, customer_trusted, landing_tables, zones_from
+from consentlake.plans.zones import (
+    Zones,
+    accelerometer_trusted,
+    customer_trusted,
+    landing_tables,
+    machine_learning_curated_once,
+    zones_from,
+)
 from consentlake.sources import landing_lines as L
-from consentlake.sources.tables import read_landing_table, write_parquet
+from consentlake.sources.tables import read_landing_table, write_and_register, write_parquet
 from consentlake.workspace import run_folder
 
 CONSENT = "shareWithResearchAsOfDate"
@@ -52,6 +59,19 @@ def consent_age_at_reading(z: Zones) -> DataFrame:
     ).select("user", "day", "consent_date", F.date_diff("day", given).alias("age_days"), "readings", "readings_before")
 
 
+def under_consent(readings: DataFrame, history: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
+    """Phone readings taken while their user's research consent was in force, by :func:`consent_history`.
+
+    A period holds from its first moment until just before the next one.  Its
+    periods go to a person's readings as one row, so no reading is repeated.
+    """
+    periods = history.where("consenting").groupBy("email").agg(
+        F.collect_list(F.struct("valid_from", "valid_to")).alias("__periods"))
+    time = F.col("timestamp")
+    in_force = F.exists("__periods", lambda p: (p["valid_from"] <= time) & (p["valid_to"].isNull() | (p["valid_to"] > time)))
+    return salted_join(readings, periods, "user", "email", "inner", hot_users).where(in_force).select(readings.columns)
+
+
 # -- jobs over a folder of landing tables ------------------------------------------------
 
 
@@ -85,3 +105,16 @@ def backfill_new_consents_job(spark: SparkSession, tables_dir: str) -> DataFrame
     trusted = ZoneTable(spark, "accelerometer_trusted", f"{root}/accelerometer_trusted").create()
     trusted.prepare(accelerometer_trusted(readings, known, heavy_keys(readings, "user"))).show()
     return backfill_readings(trusted, known, customer_trusted(known.unionByName(records)), readings)
+
+
+def training_rows_under_consent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the training table with only the readings that consent covered when they were taken.
+
+    Both readings of a training row have the same time, so the phone readings
+    are sorted out before they meet the device readings.
+    """
+    z = zones_from(spark, tables_dir)
+    readings = under_consent(z.accelerometer_trusted, consent_history(z.customer_landing), z.hot_users)
+    training = machine_learning_curated_once(z.step_trainer_landing, readings, z.customers_curated, z.hot_users)
+    name = "training_rows_under_consent"
+    return write_and_register(training, spark, name, f"{run_folder(spark, name, tables_dir)}/{name}")

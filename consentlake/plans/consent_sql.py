@@ -49,3 +49,10 @@ counts AS (
             WHERE m.accelerometer_user NOT IN (SELECT email FROM latest)))
 SELECT table_name, rows_before, rows_after, rows_before - rows_after AS rows_removed FROM counts
 """)
+
+TRAINING_ROWS_UNDER_CONSENT_SQL = over_zones(f"""
+, history AS ({CONSENT_HISTORY_SQL})
+SELECT m.* FROM machine_learning_curated_once m WHERE EXISTS (
+    SELECT 1 FROM history h WHERE h.email = m.accelerometer_user AND h.consenting
+    AND h.valid_from <= m.sensorReadingTime AND (h.valid_to IS NULL OR h.valid_to > m.sensorReadingTime))
+""")

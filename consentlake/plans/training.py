@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.functions.columns import magnitude
+from consentlake.operators.sessions import DEFAULT_BUCKET_MS, session_starts
 from consentlake.plans.zones import zones_from
 from consentlake.sources.tables import write_parquet
 from consentlake.streaming.source import path_exists
@@ -16,6 +17,8 @@ from consentlake.workspace import run_folder, shared_root
 
 WINDOW_MS = 5_000
 BAND = 50
+#: The time grid of uniform series, and the longest pause within one.
+GRID_MS, PAUSE_MS = 100, 2_000
 
 
 def training_windows(training: DataFrame) -> DataFrame:
@@ -91,6 +94,42 @@ def pseudonymous_training_table(training: DataFrame, key: DataFrame) -> DataFram
     ])
 
 
+def uniform_training_series(training: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """The training table on an even time grid, each value changing linearly between neighbouring readings.
+
+    Readings of one moment count as one, with their means; repeated rows, those
+    with a missing value and those with a sensor error (negative distance) don't
+    count.  A pause above PAUSE_MS starts a new series.
+
+    Neighbours are found within time buckets, so that a long recording spreads
+    over many tasks.  The first readings of a bucket also go to the one before
+    it, to be the neighbours of its last.
+    """
+    values = ["x", "y", "z", "distance"]
+    device = ["accelerometer_user", "step_trainer_serialNumber"]
+    rows = training.distinct().withColumnRenamed("distanceFromObject", "distance")
+    complete = rows.where("x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND distance >= 0")
+    points = complete.groupBy(F.struct(*device).alias("device"), F.col("sensorReadingTime").alias("time")).agg(
+        *[F.avg(v).alias(v) for v in values])
+    points = session_starts(points, "device", "time", PAUSE_MS, bucket_ms).withColumnRenamed("session_start", "series_start")
+
+    own = F.floor(F.col("time") / bucket_ms)
+    before = F.floor((F.col("time") - PAUSE_MS) / bucket_ms)
+    order = Window.partitionBy("device", "bucket").orderBy("time")
+    pairs = points.withColumn("bucket", F.explode(F.array_distinct(F.array(own, before)))).withColumn(
+        "next", F.lead(F.struct("series_start", "time", *values)).over(order))
+    pairs = pairs.where(F.col("bucket") == own).withColumn(
+        "next", F.when(F.col("next.series_start") == F.col("series_start"), F.col("next")))
+
+    first = F.col("time") + F.pmod(-F.col("time"), F.lit(GRID_MS))
+    last = F.coalesce(F.col("next.time") - 1, "time")
+    grid = pairs.withColumn("grid_time", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(GRID_MS).cast("long")))))
+    passed = (F.col("grid_time") - F.col("time")) / (F.col("next.time") - F.col("time"))
+    return grid.select(
+        *[F.col(f"device.{c}").alias(c) for c in device], "series_start", "grid_time",
+        *[F.coalesce(F.col(v) + (F.col(f"next.{v}") - F.col(v)) * passed, v).alias(v) for v in values])
+
+
 # -- jobs over a folder of landing tables ------------------------------------------------
 
 
@@ -110,6 +149,11 @@ def training_label_balance_job(spark: SparkSession, tables_dir: str) -> DataFram
     return training_label_balance(zones_from(spark, tables_dir).machine_learning_curated, staging)
 
 
+def uniform_training_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training series with a row every 100 ms, for models that learn from sequences."""
+    return uniform_training_series(zones_from(spark, tables_dir).machine_learning_curated_once)
+
+
 def pseudonymous_training_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the training table without emails and serials, and returns it as stored."""
     key = pseudonym_key(spark, f"{shared_root(spark)}/consentlake/secrets/pseudonyms")

@@ -23,3 +23,22 @@ SELECT band_start, accelerometer_user, count(*) AS rows,
        sum(count(*)) OVER (PARTITION BY accelerometer_user) / sum(count(*)) OVER () AS total_user_share
 FROM banded GROUP BY band_start, accelerometer_user
 """)
+
+UNIFORM_TRAINING_SERIES_SQL = over_zones("""
+, points AS (
+    SELECT accelerometer_user AS u, step_trainer_serialNumber AS s, sensorReadingTime AS t,
+           avg(x) AS x, avg(y) AS y, avg(z) AS z, avg(distanceFromObject) AS d
+    FROM (SELECT DISTINCT * FROM machine_learning_curated)
+    WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND distanceFromObject >= 0 GROUP BY 1, 2, 3),
+marked AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY u, s ORDER BY t) <= 2000 THEN 0 ELSE 1 END AS pause FROM points),
+numbered AS (SELECT *, sum(pause) OVER (PARTITION BY u, s ORDER BY t) AS n FROM marked),
+pairs AS (
+    SELECT *, min(t) OVER (PARTITION BY u, s, n) AS series_start, lead(t) OVER w AS nt,
+           lead(x) OVER w AS nx, lead(y) OVER w AS ny, lead(z) OVER w AS nz, lead(d) OVER w AS nd
+    FROM numbered WINDOW w AS (PARTITION BY u, s, n ORDER BY t)),
+grid AS (SELECT *, unnest(generate_series(CAST(ceil(t / 100.0) AS BIGINT) * 100, coalesce(nt - 1, t), 100)) AS g FROM pairs)
+SELECT u AS accelerometer_user, s AS step_trainer_serialNumber, series_start, g AS grid_time,
+       coalesce(x + (nx - x) * (g - t) / (nt - t), x) AS x, coalesce(y + (ny - y) * (g - t) / (nt - t), y) AS y,
+       coalesce(z + (nz - z) * (g - t) / (nt - t), z) AS z, coalesce(d + (nd - d) * (g - t) / (nt - t), d) AS distance
+FROM grid
+""")

@@ -17,6 +17,7 @@ from tests.json_reference import blank, single_object, typed
 REPORTS = [
     (training, training_sql, "training_label_balance"),
     (consent, consent_sql, "consent_history"), (consent, consent_sql, "consent_age_at_reading"),
+    (consent, consent_sql, "training_rows_under_consent"), (training, training_sql, "uniform_training_series"),
     (consent, consent_sql, "purge_revoked_consent"), (devices, devices_sql, "attribute_shared_device_sessions"),
 ]
 FOLDERS = pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -68,6 +69,26 @@ def test_backfill_completes_the_trusted_readings(spark, sf):
     assert bag(spark.table("accelerometer_trusted").collect()) == want
 
 
+def test_uniform_series_across_buckets(spark):
+    columns = "sensorReadingTime long, step_trainer_serialNumber string, distanceFromObject int, accelerometer_user string, x double, y double, z double"
+    rows = [(t, "s", 10, "u", float(t), 0.0, 1.0) for t in (-150, 50, 950, 1250, 3250, 3250, 5251, 9000)]
+    rows += [(500, "s", -1, "u", 7.0, 7.0, 7.0), (600, "s", 5, "u", None, 7.0, 7.0), (100, "t", 0, "u", 2.0, 2.0, 2.0)]
+    got = training.uniform_training_series(spark.createDataFrame(rows, columns), bucket_ms=2_000).collect()
+    # Values rise with time, so x is the grid time itself; 5251 comes too late for the first series and spans no grid time.
+    want = [("u", "s", -150, g, float(g), 0.0, 1.0, 10.0) for g in range(-100, 3201, 100)]
+    want += [("u", "s", 9000, 9000, 9000.0, 0.0, 1.0, 10.0), ("u", "t", 100, 100, 2.0, 2.0, 2.0, 0.0)]
+    assert bag(got) == bag(want)
+
+
+def test_readings_under_consent(spark):
+    history = spark.createDataFrame(
+        [("a", 10, 20, True), ("a", 20, 30, False), ("a", 30, None, True), ("b", 5, None, False)],
+        "email string, valid_from long, valid_to long, consenting boolean")
+    readings = spark.createDataFrame(
+        [(u, t) for u in ("a", "b", "c", None) for t in (9, 10, 19, 19, 20, 29, 30, 99, None)], "user string, timestamp long")
+    assert sorted(r.timestamp for r in consent.under_consent(readings, history).collect()) == [10, 19, 19, 30, 99]
+
+
 def test_people_keep_to_one_part(spark):
     z = zones_from(spark, data_dir("sf0.1"))
     people = defaultdict(set)
