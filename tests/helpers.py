@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections import Counter
@@ -44,6 +46,19 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def plan(df) -> str:
+    """The physical plan with every join by shuffle, as large tables get it."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before, text = df.sparkSession.conf.get(limit), io.StringIO()
+    df.sparkSession.conf.set(limit, "-1")
+    try:
+        with contextlib.redirect_stdout(text):
+            df.select("*").explain()
+    finally:
+        df.sparkSession.conf.set(limit, before)
+    return text.getvalue()
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 

@@ -8,9 +8,10 @@ import re
 
 import pytest
 
+from consentlake import schemas
 from consentlake.plans import zones_sql
 from consentlake.plans.zones import Zones, landing_tables
-from tests.helpers import assert_same_bag, data_dir, duck
+from tests.helpers import assert_same_bag, data_dir, duck, plan
 
 TABLES = ["customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted",
           "step_trainer_trusted_once", "device_owner_bridge", "machine_learning_curated",
@@ -39,3 +40,28 @@ def test_large_table_is_read_once(hot_zones):
     with contextlib.redirect_stdout(buf):
         hot_zones.accelerometer_trusted.explain()
     assert len(re.findall(r"FileScan parquet \[user#\d+", buf.getvalue().split("== Initial Plan ==")[-1])) == 1
+
+
+@pytest.fixture(scope="module")
+def small_zones(spark):
+    # Made-up people: one with most readings, one with a single reading, one who never consented.
+    people = [("a@x", "s1", 1), ("b@x", "s1", 1), ("c@x", "s2", None)]
+    customers = spark.createDataFrame(
+        [("n", e, "1", "2000-01-01", s, 1, 1, c, None, None) for e, s, c in people], schemas.CUSTOMER_LANDING)
+    phones = spark.createDataFrame(
+        [("a@x", t, 1.0, 2.0, float(t)) for t in range(40)] + [("b@x", 3, 0.0, 0.0, 0.0), ("c@x", 3, 0.0, 0.0, 0.0)],
+        schemas.ACCELEROMETER_LANDING)
+    steps = spark.createDataFrame([(t, "s1", 5) for t in range(0, 40, 3)], schemas.STEP_TRAINER_LANDING)
+    return Zones(customers, phones, steps, min_share=0.5)
+
+
+def _shuffles_by_user(df):
+    return len(re.findall(r"Exchange hashpartitioning\(user#\d+, __salt#", plan(df)))
+
+
+@pytest.mark.parametrize("name", ["machine_learning_curated", "machine_learning_curated_once"])
+def test_training_rows_shuffle_readings_by_user_once(small_zones, name):
+    table = small_zones.table(name)
+    assert _shuffles_by_user(table) == 1
+    assert table.count() == 15 * (2 if name == "machine_learning_curated" else 1)
+    assert table.columns == schemas.MACHINE_LEARNING_CURATED_COLUMNS
