@@ -114,7 +114,7 @@ def training_rows_under_consent_job(spark: SparkSession, tables_dir: str) -> Dat
     are sorted out before they meet the device readings.
     """
     z = zones_from(spark, tables_dir)
-    readings = under_consent(z.accelerometer_trusted, consent_history(z.customer_landing), z.hot_users)
+    readings = under_consent(z.numbered_readings, consent_history(z.customer_landing), z.hot_users)
     training = machine_learning_curated_once(z.step_trainer_landing, readings, z.customers_curated, z.hot_users)
     name = "training_rows_under_consent"
     return write_and_register(training, spark, name, f"{run_folder(spark, name, tables_dir)}/{name}")

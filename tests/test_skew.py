@@ -9,8 +9,8 @@ import re
 import pytest
 
 from consentlake import schemas
-from consentlake.plans import zones_sql
-from consentlake.plans.zones import Zones, landing_tables
+from consentlake.plans import consent, zones_sql
+from consentlake.plans.zones import Zones, landing_tables, machine_learning_curated_once
 from tests.helpers import assert_same_bag, data_dir, duck, plan
 
 TABLES = ["customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted",
@@ -65,3 +65,11 @@ def test_training_rows_shuffle_readings_by_user_once(small_zones, name):
     assert _shuffles_by_user(table) == 1
     assert table.count() == 15 * (2 if name == "machine_learning_curated" else 1)
     assert table.columns == schemas.MACHINE_LEARNING_CURATED_COLUMNS
+
+
+def test_consent_check_needs_no_shuffle_of_its_own(small_zones):
+    z = small_zones
+    readings = consent.under_consent(z.numbered_readings, consent.consent_history(z.customer_landing), z.hot_users)
+    table = machine_learning_curated_once(z.step_trainer_landing, readings, z.customers_curated, z.hot_users)
+    assert _shuffles_by_user(table) == 1
+    assert table.count() == 14  # the reading at time 0 came before consent
