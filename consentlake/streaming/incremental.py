@@ -90,12 +90,13 @@ def incremental_machine_learning_curated(
     trusted_readings: DataFrame,
     curated: DataFrame,
     root: str,
+    hot_users: DataFrame | None = None,
 ) -> DataFrame:
     """Extend the training table over the given readings as device and phone files land."""
     owners = _fixed(spark, curated.select("serialNumber", "email"), f"{root}/fixed/{new_run_id()}/owners")
     if not path_exists(spark, f"{root}/machine_learning_curated/batch_id=-1"):
         steps = step_trainer_trusted(step_trainer_landing, owners, "left_semi")
-        _add_readings(spark, steps, owned_phone_readings(trusted_readings, owners), root, -1)
+        _add_readings(spark, steps, owned_phone_readings(trusted_readings, owners, hot_users), root, -1)
     return align_landing_stream(spark, lines_path, owners, root)
 
 
@@ -143,6 +144,9 @@ def _add_readings(spark: SparkSession, steps: DataFrame, phones: DataFrame, root
     write_batch_partition(with_week(phones, "accelerometer_timeStamp"), phones_seen, batch_id)
     new_steps = read_batches(spark, steps_seen, _STEP_SCHEMA, only=batch_id)
     new_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, only=batch_id)
+    if batch_id == -1:  # the first batch: nothing is earlier
+        write_batch_partition(_align_on_serial_and_time(new_steps, new_phones), f"{root}/machine_learning_curated", batch_id)
+        return
     old_steps = read_batches(spark, steps_seen, _STEP_SCHEMA, before=batch_id, weeks=weeks_of(new_phones))
     old_phones = read_batches(spark, phones_seen, _PHONE_SCHEMA, before=batch_id, weeks=weeks_of(new_steps))
     added = _align_on_serial_and_time(new_steps, old_phones.unionByName(new_phones)).unionByName(
@@ -220,8 +224,8 @@ def incremental_machine_learning_curated_job(spark: SparkSession, tables_dir: st
     """Training table extended by newly landed device and phone files."""
     z = zones_from(spark, tables_dir)
     return incremental_machine_learning_curated(
-        spark, table_path(tables_dir, "landing_lines"), z.step_trainer_landing, z.accelerometer_trusted,
-        z.customers_curated, job_folder(spark, "incremental_machine_learning_curated", tables_dir))
+        spark, table_path(tables_dir, "landing_lines"), z.step_trainer_landing, z.numbered_readings,
+        z.customers_curated, job_folder(spark, "incremental_machine_learning_curated", tables_dir), z.hot_users)
 
 
 def customer_trusted_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

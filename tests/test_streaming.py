@@ -241,3 +241,15 @@ def test_distinct_readings_over_restarts(spark):
     _landing_file(spark, landing, "b", datetime(2024, 1, 2), first + [("u", 700_000_000)])
     got = S.stream_dedup_readings(spark, landing, root).collect()
     assert sorted((r["user"], r["timestamp"]) for r in got) == [("u", 5), ("u", 700_000_000), ("v", 2**62)]
+
+
+def test_first_batch_is_joined_once(spark, monkeypatch):
+    joins, align = [], I._align_on_serial_and_time
+    monkeypatch.setattr(I, "_align_on_serial_and_time", lambda *sides: joins.append(1) or align(*sides))
+    steps = spark.createDataFrame([(5, "s", 1), (6, "s", 2)], schemas.STEP_TRAINER_LANDING)
+    phones = spark.createDataFrame([("s", 5, "u", 1.0, 2.0, 3.0)], I._PHONE_SCHEMA.removesuffix(", week int"))
+    root = _fresh("first")
+    I._add_readings(spark, steps, phones, root, -1)
+    stored = spark.read.parquet(f"{root}/machine_learning_curated").select(schemas.MACHINE_LEARNING_CURATED_COLUMNS)
+    assert [tuple(r) for r in stored.collect()] == [(5, "s", 1, 5, "u", 1.0, 2.0, 3.0)]
+    assert len(joins) == 1
