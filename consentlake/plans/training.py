@@ -109,8 +109,9 @@ def uniform_training_series(training: DataFrame, bucket_ms: int = DEFAULT_BUCKET
     device = ["accelerometer_user", "step_trainer_serialNumber"]
     rows = training.distinct().withColumnRenamed("distanceFromObject", "distance")
     complete = rows.where("x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND distance >= 0")
-    points = complete.groupBy(F.struct(*device).alias("device"), F.col("sensorReadingTime").alias("time")).agg(
-        *[F.avg(v).alias(v) for v in values])
+    # Grouped by plain columns, the rows stay where the join on device and time has put them.
+    points = complete.groupBy(*device, "sensorReadingTime").agg(*[F.avg(v).alias(v) for v in values]).select(
+        F.struct(*device).alias("device"), F.col("sensorReadingTime").alias("time"), *values)
     points = session_starts(points, "device", "time", PAUSE_MS, bucket_ms).withColumnRenamed("session_start", "series_start")
 
     own = F.floor(F.col("time") / bucket_ms)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 
+from consentlake import schemas
 from consentlake.plans import consent, consent_sql, devices, devices_sql, named_tables, training, training_sql, zone_changes
 from consentlake.plans.zones import accelerometer_trusted, customer_trusted, landing_tables, zones_from
 from consentlake.sources import landing_lines as L
 from consentlake.workspace import run_folder
-from tests.helpers import assert_same_bag, bag, data_dir, duck
+from tests.helpers import assert_same_bag, bag, data_dir, duck, plan
 from tests.json_reference import blank, single_object, typed
 
 REPORTS = [
@@ -192,3 +194,10 @@ def test_schema_drift(spark, sf):
             kinds[source, v, k].add(_json_kind(value))
     want = [(s, v, k, n, counts[s, v, k], counts[s, v, k] / n, sorted(kinds[s, v, k])) for (s, v), n in totals.items() for k in keys[s]]
     assert bag(devices.schema_drift_by_version_job(spark, data_dir(sf)).collect()) == bag(want)
+
+
+def test_uniform_series_keeps_rows_where_the_join_put_them(spark):
+    rows = spark.createDataFrame([(1, "s", 10, 1, "u", 1.0, 1.0, 1.0)], schemas.MACHINE_LEARNING_CURATED)
+    series = training.uniform_training_series(rows.repartition("step_trainer_serialNumber", "sensorReadingTime"))
+    assert "REPARTITION_BY_COL" in plan(series)
+    assert not re.search(r"hashpartitioning\([^)]*sensorReadingTime[^)]*\), ENSURE_REQUIREMENTS", plan(series))
