@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.sources import json_files, landing_lines, tables
@@ -117,3 +118,9 @@ def test_recommended_session_settings(spark):
     from consentlake.session import RECOMMENDED_CONF
     assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_staged_partitions_grow_in_number_not_in_size(spark):
+    staged = tables.stage(spark.range(4_000), f"{_folder('stage')}/rows", rows_per_task=100)
+    sizes = [r[0] for r in staged.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 4_000 and max(sizes) <= 200
